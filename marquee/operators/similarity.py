@@ -63,14 +63,19 @@ def _block_count(n: int, parallelism: int, rows_per_block: int) -> int:
     return max(1, by_size, by_cores)
 
 
-def _make_kernel(num_features: int, mode: str, k: int, threshold: float, direction: str, symmetric: bool):
+def _make_kernel(
+    num_features: int, mode: str, k: int, threshold: float, direction: str, symmetric: bool, approximate: bool
+):
     """Build the per-block-pair function; self-contained so it pickles by value."""
 
     def kernel(pdf):
         import numpy as np
         import pandas as pd
 
+        # Approximate mode ranks in float32 (half the memory, faster BLAS) and
+        # rescores the kept candidates exactly, so only near-ties can be missed.
         margin = 1e-6
+        dtype = np.float32 if approximate else np.float64
 
         def dense(part):
             m = np.zeros((len(part), num_features), dtype=np.float64)
@@ -82,7 +87,7 @@ def _make_kernel(num_features: int, mode: str, k: int, threshold: float, directi
                 m[rows, cols] = vals
             return m
 
-        def emit(src_ids, dst_ids, s, out):
+        def emit(src_ids, dst_ids, s, out, src_m=None, dst_m=None):
             # s: scores, rows follow src_ids, columns dst_ids; non-candidates are -inf.
             if s.size == 0:
                 return
@@ -95,7 +100,11 @@ def _make_kernel(num_features: int, mode: str, k: int, threshold: float, directi
                 keep = s >= threshold - margin
             r, c = np.nonzero(keep)
             if len(r):
-                out.append(pd.DataFrame({"id": src_ids[r], "other_id": dst_ids[c], "score": s[r, c]}))
+                if approximate:
+                    exact = np.einsum("ij,ij->i", src_m[r].astype(np.float64), dst_m[c].astype(np.float64))
+                else:
+                    exact = s[r, c]
+                out.append(pd.DataFrame({"id": src_ids[r], "other_id": dst_ids[c], "score": exact}))
 
         side = pdf["__side"].to_numpy()
         a = pdf[side == 0]
@@ -105,25 +114,27 @@ def _make_kernel(num_features: int, mode: str, k: int, threshold: float, directi
         if symmetric and bool(pdf["__diag"].iloc[0]):
             # Diagonal block: score each pair once, mirror, drop self-pairs.
             m = dense(a)
-            s = m @ m.T
+            mt = m.astype(dtype)
+            s = (mt @ mt.T).astype(np.float64)
             s = np.triu(s, 1)
             s = s + s.T
             np.fill_diagonal(s, -np.inf)
             if direction == "forward":
                 s = np.where(a_ids[:, None] < a_ids[None, :], s, -np.inf)
-            emit(a_ids, a_ids, s, out)
+            emit(a_ids, a_ids, s, out, m, m)
         else:
             b_ids = b["id"].to_numpy(dtype=np.int64)
-            s = dense(a) @ dense(b).T
+            am, bm = dense(a), dense(b)
+            s = (am.astype(dtype) @ bm.astype(dtype).T).astype(np.float64)
             s = np.where(a_ids[:, None] != b_ids[None, :], s, -np.inf)
             if direction == "forward":
-                emit(a_ids, b_ids, np.where(a_ids[:, None] < b_ids[None, :], s, -np.inf), out)
+                emit(a_ids, b_ids, np.where(a_ids[:, None] < b_ids[None, :], s, -np.inf), out, am, bm)
                 if symmetric:
-                    emit(b_ids, a_ids, np.where(b_ids[:, None] < a_ids[None, :], s.T, -np.inf), out)
+                    emit(b_ids, a_ids, np.where(b_ids[:, None] < a_ids[None, :], s.T, -np.inf), out, bm, am)
             else:
-                emit(a_ids, b_ids, s, out)
+                emit(a_ids, b_ids, s, out, am, bm)
                 if symmetric:
-                    emit(b_ids, a_ids, s.T, out)
+                    emit(b_ids, a_ids, s.T, out, bm, am)
         if not out:
             return pd.DataFrame({"id": pd.Series([], dtype="int64"), "other_id": pd.Series([], dtype="int64"), "score": pd.Series([], dtype="float64")})
         return pd.concat(out, ignore_index=True)
@@ -140,6 +151,7 @@ def pair_scores(
     threshold: float = 0.0,
     direction: str = "both",
     rows_per_block: int = ROWS_PER_BLOCK,
+    approximate: bool = False,
 ) -> DataFrame:
     """Candidate ``(id, other_id, score)`` rows with raw cosine scores.
 
@@ -151,7 +163,9 @@ def pair_scores(
     ``mode="topk"`` keeps, per ``id``, every positive candidate that could be
     within the top ``k`` after rounding; ``mode="threshold"`` keeps the pairs
     that could round to at least ``threshold``.  Rank or filter the rounded
-    score afterwards.
+    score afterwards.  ``approximate=True`` selects candidates from float32
+    products and rescores them exactly in float64: reported scores are exact,
+    but a neighbour within float32 error of the cut can be missed.
     """
     spark = vectors.sparkSession
     cols = ["id", "indices", "unit"]
@@ -188,7 +202,7 @@ def pair_scores(
             .select((F.col("__i") * b_right + F.col("__blk")).alias("__pair"), F.lit(1).alias("__side"), *cols)
         )
         rows = lrows.unionByName(rrows)
-    kernel = _make_kernel(num_features, mode, k, threshold, direction, symmetric)
+    kernel = _make_kernel(num_features, mode, k, threshold, direction, symmetric, approximate)
     return rows.groupBy("__pair").applyInPandas(kernel, PAIR_SCHEMA)
 
 

@@ -93,6 +93,7 @@ def recommend_similar_frames(
     direction: str = "both",
     ties: str = "all",
     num_features: int = NUM_FEATURES,
+    approximate: bool = False,
     **text_options,
 ) -> DataFrame:
     """Top ``k`` most similar corpus movies per corpus movie.
@@ -104,7 +105,9 @@ def recommend_similar_frames(
     corpus = corpus_frame(catalog, n)
     _, weights = fit_vectors(corpus, num_features=num_features, **text_options)
     vec = unit_vectors(weights)
-    cands = pair_scores(vec, num_features=num_features, mode="topk", k=k, direction=direction)
+    cands = pair_scores(
+        vec, num_features=num_features, mode="topk", k=k, direction=direction, approximate=approximate
+    )
     return rank_candidates(cands, k, ties)
 
 
@@ -207,6 +210,12 @@ def recommend_full_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_similar_frames(_catalog(spark, data_dir), n=None)
 
 
+def recommend_similar_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate top three for every catalog movie (float32 candidate
+    search, exact rescoring, three per id with ties to the smaller id)."""
+    return recommend_similar_frames(_catalog(spark, data_dir), n=None, ties="first", approximate=True)
+
+
 def similar_pairs_frames(catalog: DataFrame, threshold: float) -> DataFrame:
     """Unordered pairs ``(id_a < id_b)`` whose rounded cosine is >= ``threshold``."""
     _, weights = fit_vectors(catalog)
