@@ -266,3 +266,124 @@ def genre_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.select(
         "id", "valid_from", F.lead("valid_from").over(w).alias("valid_to"), "last_seen", "name"
     )
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Stated independently of the code above, over tables registered as views
+# under their names; tests compare each query with its statement.
+
+_SNAPSHOT_DATE_SQL = (
+    "CASE WHEN strpos({path}, '{prefix}') > 0 THEN try_strptime(NULLIF(regexp_extract("
+    "string_split({path}, '{prefix}')[-1], '^([0-9]{{8}})\\.json(/[^/]+)?$', 1), ''), '%Y%m%d')::DATE END"
+)
+MOVIE_DATE_SQL = _SNAPSHOT_DATE_SQL.format(path="file_path", prefix=MOVIES_PREFIX)
+GENRE_DATE_SQL = _SNAPSHOT_DATE_SQL.format(path="file_path", prefix=GENRES_PREFIX)
+RELEASE_DATE_SQL = (
+    "CASE WHEN regexp_full_match(release_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN try_strptime(release_date, '%Y-%m-%d')::DATE END"
+)
+
+SNAPSHOT_DATES_SQL = f"""
+SELECT file_path, {MOVIE_DATE_SQL} AS extract_date FROM (SELECT DISTINCT file_path FROM trending_raw)
+UNION ALL
+SELECT file_path, {GENRE_DATE_SQL} AS extract_date FROM (SELECT DISTINCT file_path FROM genre_raw)
+"""
+
+PARSE_RELEASE_DATES_SQL = f"""
+SELECT release_date AS release_text, {RELEASE_DATE_SQL} AS release_date
+FROM (SELECT DISTINCT release_date FROM trending_raw)
+"""
+
+BUILD_GENRE_DIMENSION_SQL = f"""
+SELECT id, name, extract_date FROM (
+  SELECT id, name, {GENRE_DATE_SQL} AS extract_date,
+         row_number() OVER (PARTITION BY id ORDER BY {GENRE_DATE_SQL} DESC NULLS LAST,
+                            name DESC NULLS LAST) AS rn
+  FROM genre_raw)
+WHERE rn = 1
+"""
+
+_DECODE_SQL = f"""
+dim AS ({BUILD_GENRE_DIMENSION_SQL}),
+decoded AS (
+  SELECT l.genre_ids, coalesce(string_agg(d.name, ', ' ORDER BY e.pos), '') AS genre_names
+  FROM lists l
+  LEFT JOIN (SELECT genre_ids, unnest(genre_ids) AS gid, generate_subscripts(genre_ids, 1) AS pos
+             FROM lists) e ON e.genre_ids IS NOT DISTINCT FROM l.genre_ids
+  LEFT JOIN dim d ON d.id = e.gid
+  GROUP BY l.genre_ids)
+"""
+
+DECODE_GENRE_NAMES_SQL = f"""
+WITH lists AS (SELECT DISTINCT genre_ids FROM trending_raw),
+{_DECODE_SQL}
+SELECT genre_ids, genre_names FROM decoded
+"""
+
+_LATEST_RAW_SQL = f"""
+prepared AS (
+  SELECT id, title, original_title, original_language, overview, popularity,
+         {RELEASE_DATE_SQL} AS parsed_release, release_date AS release_text,
+         vote_average, vote_count, video, genre_ids, {MOVIE_DATE_SQL} AS extract_date
+  FROM trending_raw),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY
+      extract_date DESC NULLS LAST, popularity DESC NULLS LAST, vote_count DESC NULLS LAST,
+      title DESC NULLS LAST, overview DESC NULLS LAST, release_text DESC NULLS LAST,
+      original_language DESC NULLS LAST, original_title DESC NULLS LAST, genre_ids DESC NULLS LAST,
+      video DESC NULLS LAST, vote_average DESC NULLS LAST) AS rn
+    FROM prepared) WHERE rn = 1),
+lists AS (SELECT DISTINCT genre_ids FROM latest)
+"""
+
+BUILD_CATALOG_SQL = f"""
+WITH {_LATEST_RAW_SQL},
+{_DECODE_SQL}
+SELECT l.id, l.title, l.original_title, l.original_language, l.overview, l.popularity,
+       l.parsed_release AS release_date, l.vote_average, l.vote_count, l.video, l.extract_date,
+       d.genre_names
+FROM latest l JOIN decoded d ON d.genre_ids IS NOT DISTINCT FROM l.genre_ids
+"""
+
+CATALOG_BY_RECENCY_SQL = f"""
+SELECT id, extract_date,
+       row_number() OVER (ORDER BY extract_date DESC NULLS LAST, id) AS position
+FROM ({BUILD_CATALOG_SQL})
+"""
+
+MERGE_SNAPSHOTS_INTO_CATALOG_SQL = f"""
+WITH raw AS ({BUILD_CATALOG_SQL}),
+both_sides AS (
+  SELECT *, 1 AS src FROM raw
+  UNION ALL BY NAME
+  SELECT *, 0 AS src FROM movie_catalog)
+SELECT id, title, original_title, original_language, overview, popularity, release_date,
+       vote_average, vote_count, video, extract_date, genre_names
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY extract_date DESC NULLS LAST, src DESC) AS rn
+      FROM both_sides)
+WHERE rn = 1
+"""
+
+CATALOG_CHANGE_SUMMARY_SQL = f"""
+WITH raw AS (SELECT id, min({MOVIE_DATE_SQL}) AS first_raw_date, max({MOVIE_DATE_SQL}) AS last_raw_date
+             FROM trending_raw GROUP BY id)
+SELECT coalesce(r.id, c.id) AS id,
+       CASE WHEN r.id IS NULL THEN 'kept' WHEN c.id IS NULL THEN 'new' ELSE 'updated' END AS status,
+       r.first_raw_date, r.last_raw_date, c.extract_date AS catalog_date
+FROM raw r FULL OUTER JOIN movie_catalog c ON r.id = c.id
+"""
+
+GENRE_NAME_HISTORY_SQL = f"""
+WITH daily AS (
+  SELECT id, {GENRE_DATE_SQL} AS d, max(name) AS name FROM genre_raw
+  WHERE {GENRE_DATE_SQL} IS NOT NULL GROUP BY ALL),
+flagged AS (
+  SELECT *, CASE WHEN lag(d) OVER w IS NULL OR lag(name) OVER w IS DISTINCT FROM name THEN 1 ELSE 0 END AS f
+  FROM daily WINDOW w AS (PARTITION BY id ORDER BY d)),
+versions AS (
+  SELECT id, d, name, sum(f) OVER (PARTITION BY id ORDER BY d) AS v FROM flagged)
+SELECT id, min(d) AS valid_from, lead(min(d)) OVER (PARTITION BY id ORDER BY min(d)) AS valid_to,
+       max(d) AS last_seen, any_value(name) AS name
+FROM versions GROUP BY id, v
+"""

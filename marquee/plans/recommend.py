@@ -268,3 +268,19 @@ def recommend_for_new_movies(spark: SparkSession, data_dir: str, k: int = 3) ->
     new = vec.join(catalog.select("id"), "id", "left_anti")
     cands = pair_scores(new, others=vec, mode="topk", k=k)
     return rank_candidates(cands, k, "all")
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+TOP_POPULAR_MOVIES_SQL = """
+SELECT id, popularity, position FROM (
+  SELECT id, popularity, row_number() OVER (ORDER BY popularity DESC NULLS LAST, id) AS position
+  FROM movie_catalog)
+WHERE position <= 2500
+"""
+
+MOVIE_CONTENT_TEXT_SQL = r"""
+SELECT id, lower(regexp_replace(concat_ws(' ', title, overview, genre_names),
+                                '[^A-Za-z0-9_ \t\n\x0B\f\r]', '', 'g')) AS content
+FROM movie_catalog
+"""

@@ -16,7 +16,13 @@ from marquee.functions.labels import split_labels
 from marquee.operators.lookup import contains_unknown, decode_ids
 from marquee.operators.relational import usable_double
 from marquee.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
-from marquee.plans.catalog import RAW_TIE_BREAKS, dated_movies, genre_dimension_frames, latest_movies
+from marquee.plans.catalog import (
+    MOVIE_DATE_SQL,
+    RAW_TIE_BREAKS,
+    dated_movies,
+    genre_dimension_frames,
+    latest_movies,
+)
 from marquee.sources.tables import load_table
 
 
@@ -314,3 +320,111 @@ def catalog_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         n(F.col("genre_names") == "").alias("no_genres"),
         (F.count(F.lit(1)) - F.countDistinct("id")).cast("bigint").alias("repeated_ids"),
     )
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+_USABLE_POP = "CASE WHEN isnan(popularity) THEN NULL ELSE popularity END"
+_DATED = f"(SELECT *, {MOVIE_DATE_SQL} AS extract_date FROM trending_raw WHERE {MOVIE_DATE_SQL} IS NOT NULL)"
+
+HOT_MOVIE_SHARE_SQL = """
+SELECT id, count(*) AS records, count(*) / (SELECT count(*) FROM trending_raw) AS share
+FROM trending_raw GROUP BY id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM trending_raw)
+"""
+
+STALE_CATALOG_ENTRIES_SQL = """
+SELECT id, extract_date, popularity FROM movie_catalog
+WHERE id NOT IN (SELECT DISTINCT id FROM trending_raw)
+"""
+
+LANGUAGE_WEEKLY_MIX_SQL = f"""
+SELECT extract_date, original_language, count(DISTINCT id) AS movies FROM {_DATED} GROUP BY ALL
+"""
+
+CATALOG_QUALITY_REPORT_SQL = r"""
+SELECT count(*) AS movies,
+  count(*) FILTER (WHERE title IS NULL OR regexp_full_match(title, '[ \t\n\x0B\f\r]*')) AS no_title,
+  count(*) FILTER (WHERE overview IS NULL OR regexp_full_match(overview, '[ \t\n\x0B\f\r]*')) AS no_overview,
+  count(*) FILTER (WHERE popularity IS NULL OR isnan(popularity)) AS no_popularity,
+  count(*) FILTER (WHERE release_date IS NULL) AS no_release_date,
+  count(*) FILTER (WHERE genre_names = '') AS no_genres,
+  count(*) - count(DISTINCT id) AS repeated_ids
+FROM movie_catalog
+"""
+
+UNKNOWN_GENRE_IDS_SQL = """
+SELECT genre_id, count(*) AS records, count(DISTINCT id) AS movies
+FROM (SELECT id, unnest(list_distinct(genre_ids)) AS genre_id FROM trending_raw)
+WHERE genre_id IS NOT NULL AND genre_id NOT IN (SELECT id FROM genre_raw WHERE id IS NOT NULL)
+GROUP BY genre_id
+"""
+
+MOVIE_TRENDING_HISTORY_SQL = f"""
+WITH d AS (SELECT id, extract_date, {_USABLE_POP} AS p FROM {_DATED}),
+peak AS (SELECT id, max(p) AS peak_popularity FROM d GROUP BY id)
+SELECT d.id, min(extract_date) AS first_seen, max(extract_date) AS last_seen,
+       count(DISTINCT extract_date) AS weeks_seen, count(*) AS records,
+       any_value(peak.peak_popularity) AS peak_popularity,
+       min(extract_date) FILTER (WHERE p = peak.peak_popularity) AS peak_date
+FROM d JOIN peak USING (id) GROUP BY d.id
+"""
+
+WEEKLY_TOP_MOVIES_SQL = f"""
+SELECT * FROM (
+  SELECT extract_date, id, popularity,
+         CAST(rank() OVER (PARTITION BY extract_date ORDER BY popularity DESC) AS INTEGER) AS rank
+  FROM (SELECT extract_date, id, max({_USABLE_POP}) AS popularity FROM {_DATED} GROUP BY ALL)
+  WHERE popularity IS NOT NULL)
+WHERE rank <= 20
+"""
+
+TRENDING_STREAKS_SQL = f"""
+WITH days AS (SELECT DISTINCT id, extract_date FROM {_DATED}),
+f AS (SELECT *, CASE WHEN date_diff('day', lag(extract_date) OVER w, extract_date) = 7 THEN 0 ELSE 1 END AS n
+      FROM days WINDOW w AS (PARTITION BY id ORDER BY extract_date)),
+s AS (SELECT *, sum(n) OVER (PARTITION BY id ORDER BY extract_date) AS streak FROM f)
+SELECT id, min(extract_date) AS streak_start, max(extract_date) AS streak_end, count(*) AS weeks
+FROM s GROUP BY id, streak
+"""
+
+POPULARITY_WEEK_OVER_WEEK_SQL = f"""
+WITH w AS (SELECT id, extract_date, max({_USABLE_POP}) AS popularity FROM {_DATED} GROUP BY ALL)
+SELECT id, extract_date, popularity,
+       lag(extract_date) OVER (PARTITION BY id ORDER BY extract_date) AS prev_date,
+       lag(popularity) OVER (PARTITION BY id ORDER BY extract_date) AS prev_popularity,
+       popularity - lag(popularity) OVER (PARTITION BY id ORDER BY extract_date) AS change
+FROM w
+"""
+
+WEEKLY_ENTRIES_AND_EXITS_SQL = f"""
+WITH p AS (SELECT DISTINCT extract_date AS d, id FROM {_DATED}),
+dates AS (SELECT d, lag(d) OVER (ORDER BY d) AS prev FROM (SELECT DISTINCT d FROM p)),
+firsts AS (SELECT min(d) AS d, id FROM p GROUP BY id)
+SELECT dates.d AS extract_date,
+  (SELECT count(*) FROM p WHERE p.d = dates.d) AS movies,
+  (SELECT count(*) FROM p WHERE p.d = dates.d AND p.id NOT IN
+      (SELECT id FROM p q WHERE q.d IS NOT DISTINCT FROM dates.prev)) AS entered,
+  (SELECT count(*) FROM firsts WHERE firsts.d = dates.d) AS first_time,
+  (SELECT count(*) FROM p WHERE p.d = dates.prev AND p.id NOT IN
+      (SELECT id FROM p q WHERE q.d = dates.d)) AS exited
+FROM dates
+"""
+
+GENRE_COOCCURRENCE_SQL = """
+WITH n AS (SELECT id, list_distinct(CASE WHEN genre_names = '' THEN [] ELSE string_split(genre_names, ', ') END) AS names
+           FROM movie_catalog),
+e AS (SELECT id, unnest(names) AS g FROM n)
+SELECT a.g AS genre_a, b.g AS genre_b, count(*) AS movies
+FROM e a JOIN e b ON a.id = b.id AND a.g < b.g
+GROUP BY ALL
+"""
+
+DUPLICATE_RECORDS_SQL = f"""
+SELECT extract_date, id, count(*) AS records,
+       count(DISTINCT (title, original_title, original_language, overview, genre_ids, release_date,
+                       popularity, vote_average, vote_count, adult, video, media_type, poster_path,
+                       backdrop_path)) AS versions
+FROM (SELECT *, {MOVIE_DATE_SQL} AS extract_date FROM trending_raw)
+GROUP BY ALL HAVING count(*) >= 2
+"""
