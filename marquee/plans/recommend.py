@@ -34,8 +34,15 @@ TEXT_COLUMNS = ("title", "overview", "genre_names")
 
 
 def corpus_frame(catalog: DataFrame, n: int | None = CORPUS_SIZE, by: str = "popularity", key: str = "id") -> DataFrame:
-    """The ``n`` most popular rows (NaN highest, nulls last, ties to smaller id)."""
-    return top_n(catalog, by=by, n=n, tie_break=key)
+    """The ``n`` most popular rows (NaN highest, nulls last, ties to smaller id).
+
+    The top-n cut leaves one partition of at most ``n`` rows; it is spread
+    over the cluster again so text processing runs in parallel.
+    """
+    if n is None:
+        return catalog
+    parallelism = catalog.sparkSession.sparkContext.defaultParallelism
+    return top_n(catalog, by=by, n=n, tie_break=key).repartition(parallelism)
 
 
 def content_frame(df: DataFrame, id_col: str = "id", text_cols: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
@@ -64,16 +71,17 @@ def fit_vectors(
 ) -> tuple[TfidfModel, DataFrame]:
     """Fit IDF on ``corpus`` and return ``(model, (id, indices, counts, weights))``
     for ``scored`` (default: the corpus itself)."""
-    corpus_counts = counts_frame(corpus, num_features=num_features, **text_options)
+    # Fitting reads the counts twice and weighting once more: materialise them
+    # once so the scan, top-n cut and text pipeline run a single time.
+    corpus_counts = cut_lineage(counts_frame(corpus, num_features=num_features, **text_options))
     model = TfidfModel.fit(corpus_counts, num_features)
     target = corpus_counts if scored is None else counts_frame(scored, num_features=num_features, **text_options)
     return model, model.transform(target)
 
 
 def unit_vectors(weights: DataFrame) -> DataFrame:
-    """Normalised, non-zero vectors ``(id, indices, unit)``, checkpointed once
-    because block sizing and scoring both read them."""
-    return cut_lineage(l2_normalized(weights).select("id", "indices", "unit"))
+    """Normalised, non-zero vectors ``(id, indices, unit)``."""
+    return l2_normalized(weights).select("id", "indices", "unit")
 
 
 def rank_candidates(cands: DataFrame, k: int, ties: str) -> DataFrame:
