@@ -35,6 +35,22 @@ CATALOG_COLUMNS = (
     "genre_names",
 )
 
+# Columns of loaded raw snapshots, in order; other fields pass through after them.
+RAW_SNAPSHOT_COLUMNS = (
+    "id",
+    "title",
+    "original_title",
+    "original_language",
+    "overview",
+    "genre_ids",
+    "popularity",
+    "release_date",
+    "video",
+    "vote_average",
+    "vote_count",
+    "extract_date",
+)
+
 # Per movie, the surviving raw record is the greatest by these, in turn:
 # newest snapshot, highest popularity, most votes, then the greatest title,
 # overview and release-date text (nulls lowest, NaN highest).
@@ -148,7 +164,9 @@ def parse_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw movie records, dated, with parsed release dates, unused fields dropped."""
     raw = load_table(spark, data_dir, "trending_raw")
-    return dated_movies(raw).drop("release_text")
+    dated = dated_movies(raw).drop("release_text")
+    first = [c for c in RAW_SNAPSHOT_COLUMNS if c in dated.columns]
+    return dated.select(*first, *[c for c in dated.columns if c not in first])
 
 
 def build_genre_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
