@@ -44,9 +44,10 @@ def decode_ids(
     dim = dim.select(F.col(key).alias("__k"), F.col(value).alias("__v"))
     n_keys = dim.where(F.col("__k").isNotNull()).count()
     if n_keys <= max_broadcast_keys:
-        m = F.broadcast(lookup_map(dim, "__k", "__v", "__map"))
+        # One bounded map value, computed once as a scalar subquery.
+        m = lookup_map(dim, "__k", "__v", "__map").scalar()
         return (
-            df.crossJoin(m)
+            df.withColumn("__map", m)
             .withColumn(
                 out,
                 F.filter(
@@ -92,9 +93,9 @@ def contains_unknown(
     """Flag rows whose ``ids_col`` holds a null or an id absent from ``dim``."""
     keys = dim.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
     if keys.count() <= max_broadcast_keys:
-        known = F.broadcast(keys.agg(F.collect_set("__k").alias("__known")))
+        known = keys.agg(F.collect_set("__k").alias("__known")).scalar()
         return (
-            df.crossJoin(known)
+            df.withColumn("__known", known)
             .withColumn(
                 out,
                 F.coalesce(

@@ -210,8 +210,9 @@ def score_against(vectors: DataFrame, target: DataFrame, num_features: int = 204
     """Raw cosine of every row of ``vectors`` against the single row ``target``.
 
     ``target`` (one row, ``indices`` and ``unit``) is spread into a dense array
-    of ``num_features`` doubles and broadcast; every dot product is a JVM-side
-    array expression, so the catalog is scanned once with no shuffle.
+    of ``num_features`` doubles, computed once as a scalar subquery; every dot
+    product is a JVM-side array expression, so the catalog is scanned once
+    with no shuffle and no join.
     """
     dense = target.select(
         F.transform(
@@ -231,7 +232,8 @@ def score_against(vectors: DataFrame, target: DataFrame, num_features: int = 204
         lambda acc, x: acc + x,
     )
     return (
-        vectors.crossJoin(F.broadcast(dense))
+        vectors.withColumn("__t", dense.select("__t").scalar())
+        .withColumn("__target", dense.select("__target").scalar())
         .where(F.col("id") != F.col("__target"))
         .select("id", dot.alias("score"))
     )

@@ -76,11 +76,11 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float = 0.02, error: float
         yield pd.concat([out, total], ignore_index=True)
 
     parts = df.select(col).mapInPandas(summarise, schema)
-    totals = parts.agg(F.sum("rows").alias("__n"))
+    totals = parts.agg(F.sum("rows").alias("__n")).scalar()
     merged = parts.where(F.col("rows") == 0).groupBy("value").agg(F.sum("count").alias("__est"))
     slack = F.ceil(F.col("__n") / F.lit(k + 1))
     return (
-        merged.crossJoin(F.broadcast(totals))
+        merged.withColumn("__n", totals)
         .withColumn("records", (F.col("__est") + slack).cast("bigint"))
         .where(F.col("records") >= (F.lit(min_share) - F.lit(error) / 2) * F.col("__n"))
         .select("value", "records")

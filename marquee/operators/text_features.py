@@ -105,7 +105,7 @@ def fit_idf(
     including rows without tokens.  A bucket used by every row weighs 0.
     """
     spark = counts.sparkSession
-    n_docs = counts.agg(F.count(F.lit(1)).alias("__n"))
+    n_docs = counts.agg(F.count(F.lit(1)).alias("__n")).scalar()
     doc_freq = (
         counts.select(F.explode(indices_col).alias("bucket"))
         .groupBy("bucket")
@@ -115,7 +115,7 @@ def fit_idf(
     return (
         buckets.join(doc_freq, "bucket", "left")
         .fillna({"doc_freq": 0})
-        .crossJoin(F.broadcast(n_docs))
+        .withColumn("__n", n_docs)
         .select(
             "bucket",
             F.col("doc_freq").cast("bigint").alias("doc_freq"),
@@ -128,7 +128,7 @@ def idf_array(idf: DataFrame) -> DataFrame:
     """The fitted IDF table as one row holding a dense ``__idf`` array.
 
     Its size is ``num_features`` doubles whatever the data size, so it is
-    safe to broadcast.
+    safe to ship to every task.
     """
     return idf.agg(
         F.transform(
@@ -140,7 +140,7 @@ def idf_array(idf: DataFrame) -> DataFrame:
 def apply_idf(counts: DataFrame, idf: DataFrame, out: str = "weights") -> DataFrame:
     """Add ``out``: each bucket count times its bucket's IDF (not normalised)."""
     return (
-        counts.crossJoin(F.broadcast(idf_array(idf)))
+        counts.withColumn("__idf", idf_array(idf).scalar())
         .withColumn(
             out,
             F.zip_with(

@@ -246,9 +246,9 @@ def hot_movie_share(spark: SparkSession, data_dir: str, min_share: float = 0.01)
     """Movies whose records are at least ``min_share`` of all raw records."""
     raw = _raw(spark, data_dir)
     per_id = raw.groupBy("id").agg(F.count(F.lit(1)).alias("records"))
-    total = raw.agg(F.count(F.lit(1)).alias("__n"))
+    total = raw.agg(F.count(F.lit(1)).alias("__n")).scalar()
     return (
-        per_id.crossJoin(F.broadcast(total))
+        per_id.withColumn("__n", total)
         .withColumn("share", F.col("records") / F.col("__n"))
         .where(F.col("records") >= F.lit(min_share) * F.col("__n"))
         .select("id", "records", "share")
