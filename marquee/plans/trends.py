@@ -428,3 +428,37 @@ SELECT extract_date, id, count(*) AS records,
 FROM (SELECT *, {MOVIE_DATE_SQL} AS extract_date FROM trending_raw)
 GROUP BY ALL HAVING count(*) >= 2
 """
+
+SNAPSHOT_PROFILE_SQL = f"""
+WITH r AS (SELECT *, {MOVIE_DATE_SQL} AS d FROM trending_raw),
+totals AS (SELECT d, count(*) AS records, count(DISTINCT id) AS distinct_ids FROM r GROUP BY d),
+dist AS (SELECT d, count(*) AS n FROM (
+  SELECT DISTINCT d, adult, backdrop_path, id, title, original_language, original_title, overview,
+         poster_path, media_type, genre_ids, popularity, release_date, video, vote_average, vote_count
+  FROM r) GROUP BY d),
+ids AS (SELECT d, id, count(*) AS c FROM r GROUP BY d, id),
+top AS (SELECT d, arg_min(id, (-c, id)) AS top_id, max(c) AS top_c,
+               count(*) FILTER (WHERE c >= 2) AS rep FROM ids GROUP BY d)
+SELECT t.d AS extract_date, records, distinct_ids, records - dist.n AS duplicate_records,
+       rep AS repeated_ids, top_id, top_c AS top_id_records
+FROM totals t JOIN dist ON t.d IS NOT DISTINCT FROM dist.d JOIN top ON t.d IS NOT DISTINCT FROM top.d
+"""
+
+VALIDATE_RAW_RECORDS_SQL = f"""
+WITH r AS (SELECT *, {MOVIE_DATE_SQL} AS d FROM trending_raw),
+known AS (SELECT DISTINCT id FROM genre_raw WHERE id IS NOT NULL)
+SELECT file_path, id, 'no_snapshot_date' AS rule FROM r WHERE d IS NULL
+UNION ALL
+SELECT file_path, id, 'no_title' FROM r
+WHERE title IS NULL OR regexp_full_match(title, '[ \\t\\n\\x0B\\f\\r]*')
+UNION ALL
+SELECT file_path, id, 'bad_popularity' FROM r WHERE popularity IS NULL OR isnan(popularity) OR popularity < 0
+UNION ALL
+SELECT file_path, id, 'bad_release_date' FROM r
+WHERE release_date IS NOT NULL AND release_date <> ''
+  AND NOT coalesce(regexp_full_match(release_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                   AND try_strptime(release_date, '%Y-%m-%d') IS NOT NULL, false)
+UNION ALL
+SELECT file_path, id, 'unknown_genre' FROM r
+WHERE EXISTS (SELECT 1 FROM unnest(r.genre_ids) AS u(x) WHERE x IS NULL OR x NOT IN (SELECT id FROM known))
+"""
