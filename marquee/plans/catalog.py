@@ -338,12 +338,16 @@ WITH lists AS (SELECT DISTINCT genre_ids FROM trending_raw),
 SELECT genre_ids, genre_names FROM decoded
 """
 
-_LATEST_RAW_SQL = f"""
+_PREPARED_RAW_SQL = f"""
 prepared AS (
   SELECT id, title, original_title, original_language, overview, popularity,
          {RELEASE_DATE_SQL} AS parsed_release, release_date AS release_text,
          vote_average, vote_count, video, genre_ids, {MOVIE_DATE_SQL} AS extract_date
-  FROM trending_raw),
+  FROM trending_raw)
+"""
+
+_LATEST_RAW_SQL = f"""
+{_PREPARED_RAW_SQL},
 latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY
@@ -405,3 +409,36 @@ SELECT id, min(d) AS valid_from, lead(min(d)) OVER (PARTITION BY id ORDER BY min
        max(d) AS last_seen, any_value(name) AS name
 FROM versions GROUP BY id, v
 """
+
+CATALOG_SCD2_HISTORY_SQL = f"""
+WITH {_PREPARED_RAW_SQL},
+weekly AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, extract_date ORDER BY
+      popularity DESC NULLS LAST, vote_count DESC NULLS LAST, title DESC NULLS LAST,
+      overview DESC NULLS LAST, release_text DESC NULLS LAST, original_language DESC NULLS LAST,
+      original_title DESC NULLS LAST, genre_ids DESC NULLS LAST, video DESC NULLS LAST,
+      vote_average DESC NULLS LAST) AS rn
+    FROM prepared WHERE extract_date IS NOT NULL) WHERE rn = 1),
+lists AS (SELECT DISTINCT genre_ids FROM weekly),
+{_DECODE_SQL},
+state AS (
+  SELECT w.id, w.extract_date, w.title, w.overview, w.parsed_release AS release_date, d.genre_names
+  FROM weekly w JOIN decoded d ON d.genre_ids IS NOT DISTINCT FROM w.genre_ids),
+flagged AS (
+  SELECT *, CASE WHEN lag(extract_date) OVER w IS NULL
+                   OR lag(title) OVER w IS DISTINCT FROM title
+                   OR lag(overview) OVER w IS DISTINCT FROM overview
+                   OR lag(release_date) OVER w IS DISTINCT FROM release_date
+                   OR lag(genre_names) OVER w IS DISTINCT FROM genre_names THEN 1 ELSE 0 END AS f
+  FROM state WINDOW w AS (PARTITION BY id ORDER BY extract_date)),
+versions AS (SELECT *, sum(f) OVER (PARTITION BY id ORDER BY extract_date) AS v FROM flagged),
+grouped AS (
+  SELECT id, v, min(extract_date) AS valid_from, any_value(title) AS title, any_value(overview) AS overview,
+         any_value(release_date) AS release_date, any_value(genre_names) AS genre_names
+  FROM versions GROUP BY id, v)
+SELECT id, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to,
+       title, overview, release_date, genre_names,
+       lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) IS NULL AS is_current
+FROM grouped
+"""
