@@ -7,13 +7,21 @@ counts and digests where the full output would repeat the corpus.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import quality
+from marquee.config import scratch_dir
+from marquee.llm import exact_dedup, near_dedup, packing, quality, secrets, token_files
 from marquee.sources.tables import load_table
 
 
+def tokenizer(name: str) -> str:
+    """The path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality counts and the verdict for every document."""
     docs = load_table(spark, data_dir, "documents")
@@ -23,3 +31,54 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[F.col(f"v.metrics.{c}").alias(c) for c in counts], "v.base_failed", "v.kept",
         "v.metrics.n_lines", "v.metrics.n_stop_words",
     )
+
+
+def _crc32(ids: str):
+    return F.crc32(F.col(ids)).cast("long").alias("ids_crc32")
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts, all spans, and a digest of the base rules' spans."""
+    found = secrets.scan_secrets(load_table(spark, data_dir, "documents"))
+    base = [rule.kind for rule in secrets.BASE_RULES]
+
+    def joined(spans):
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
+        return F.array_join(parts, ",")
+
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in base]
+    own = F.filter("spans", lambda s: s["kind"].isin(base))
+    return found.select("doc_id", *counts, F.sha2(joined(own), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 1024 tokens."""
+    pieces = packing.tokenised_pieces(load_table(spark, data_dir, "documents"), tokenizer("byte_bpe_50k.json"))
+    # The digest replaces the ids before they would be moved.
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", _crc32("ids")))
+
+
+def token_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of every document to files and describe what they give back."""
+    docs = load_table(spark, data_dir, "documents")
+    manifest = token_files.write_token_files(docs, scratch_dir(spark, "token-files"), tokenizer("word_bpe_49k.json"))
+    back = token_files.read_token_files(manifest)
+    return back.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), _crc32("ids"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document at a similarity of 0.85."""
+    groups = near_dedup.near_duplicate_groups(load_table(spark, data_dir, "documents"), percent=85)
+    return groups.select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+        F.col("id").eqNullSafe(F.col("component")).alias("kept"),
+    )
+
+
+def group_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of equal texts of every document."""
+    groups = exact_dedup.exact_groups(load_table(spark, data_dir, "documents"))
+    return groups.select(
+        F.col("document.doc_id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")
+    )
