@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from marquee.config import cut_lineage
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)`` for every vertex of ``edges(src, dst)``.
 
     A component is named by its smallest vertex id.  Each round propagates
     the minimum label across every edge, then jumps each label to its own
     label's label, which halves chain lengths; lineage is cut every round in
     the shared checkpoint folder, so rounds stay cheap and survive executor
-    loss.  Rounds stop when no label changes.
+    loss.  Rounds go on until no label changes.  A label that gets smaller
+    never grows again, so they end.
     """
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
@@ -24,7 +25,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     labels = cut_lineage(
         both.groupBy(F.col("src").alias("id")).agg(F.least(F.col("src"), F.min("dst")).alias("component"))
     )
-    for _ in range(max_iterations):
+    while True:
         spread = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "component"
         )
@@ -42,5 +43,4 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
         )
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
