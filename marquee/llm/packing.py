@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marquee.config import cut_lineage
+from marquee.config import cut_lineage, scratch_dir
 from marquee.llm.tokens import encoder
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -134,8 +134,10 @@ def pack(pieces: DataFrame, capacity: int = 1024, buckets: int | None = None) ->
     """
     spark = pieces.sparkSession
     buckets = buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Written once: the places below must refer to the same pieces.
-    pieces = cut_lineage(pieces.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets))))
+    # Written once: encoding is costly, and the counts need only two of the columns.
+    path = scratch_dir(spark, "packing")
+    pieces.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets))).write.parquet(path)
+    pieces = spark.read.parquet(path)
 
     # Number the pieces of a length bucket by bucket, so that a common length is shared out.
     counts = cut_lineage(pieces.groupBy("length", "_bucket").agg(F.count(F.lit(1)).alias("_n")))
