@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.config import scratch_dir
-from marquee.llm import exact_dedup, near_dedup, packing, quality, secrets, token_files
+from marquee.llm import exact_dedup, host_trust, lattice, near_dedup, packing, passages, quality, secrets, token_files, trie_counts
 from marquee.sources.tables import load_table
 
 
@@ -82,3 +82,38 @@ def group_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select(
         F.col("document.doc_id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")
     )
+
+
+#: Sites whose pages are known to be wanted or unwanted.
+URL_RULES = (
+    host_trust.UrlRule("com/", allow=True),
+    host_trust.UrlRule("example.com/en/", allow=False),
+    host_trust.UrlRule("www.example.com/en/", allow=True),
+    host_trust.UrlRule("net/es/", allow=False),
+    host_trust.UrlRule("net/fr/", allow=False),
+)
+
+
+def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rule or link-graph verdict for the URL of every page."""
+    return host_trust.judge_urls(load_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def count_corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    return trie_counts.count_tokens(load_table(spark, data_dir, "documents"), tokenizer("piece_bpe_32k.model"))
+
+
+def encode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The piece ids of every document, as their number and digest."""
+    encoded = lattice.encode_documents(load_table(spark, data_dir, "documents"), tokenizer("piece_bpe_32k.model"))
+    return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), _crc32("ids"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What repeated passages of 50 bytes or more take from every document."""
+    cut = passages.remove_repeated(load_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
