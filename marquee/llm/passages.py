@@ -3,7 +3,7 @@
 A byte is removed when a string of ``LENGTH`` bytes that covers it also starts
 in a document with a smaller identifier.  No text is compared with every other:
 
-1. Every string of that length contains one anchor, the 16-byte substring with
+1. Every string of that length contains one anchor, the 24-byte substring with
    the lowest hash in it.  Equal strings have equal anchors at the same place,
    so only texts around anchors that occur in several documents matter.
 2. The surroundings of equal anchors meet in one task, which sorts the suffixes
@@ -24,9 +24,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 LENGTH = 50
-ANCHOR = 16
+ANCHOR = 24
 WIDTH = LENGTH - ANCHOR + 1  # anchors that a string can hold
 BASE = np.uint64(0x9E3779B97F4A7C15)
 PLACE = np.uint64(0xFFFFFFFF)
@@ -38,14 +39,15 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     if len(data) < LENGTH:
         none = np.empty(0, "i8")
         return none.astype("u8"), none, none, none
-    hashes = data.astype("u8") + np.uint64(1)
-    for width in (1, 2, 4, 8):
-        factor = np.uint64(pow(int(BASE), width, 1 << 64))
-        hashes = hashes[:-width] * factor + hashes[width:]
+    short = data.astype("u8") + np.uint64(1)
+    for width in (1, 2, 4):
+        short = short[:-width] * np.uint64(pow(int(BASE), width, 1 << 64)) + short[width:]
+    factor = np.uint64(pow(int(BASE), 8, 1 << 64))  # three runs of eight bytes make an anchor
+    hashes = (short[:-16] * factor + short[8:-8]) * factor + short[16:]
     mixed = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     # Hash above, position below: the minimum is the leftmost of equal anchors.
     lowest = (mixed & ~PLACE) | np.arange(len(mixed), dtype="u8")
-    for width in (1, 2, 4, 8, 16, WIDTH - 32):
+    for width in (1, 2, 4, 8, WIDTH - 16):
         lowest = np.minimum(lowest[:-width], lowest[width:])
     place = (lowest & PLACE).astype("i8")
     change = np.flatnonzero(np.diff(place)) + 1
@@ -148,8 +150,8 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         most, least = repeated_around(table["anchor"].to_numpy(), table["id"].to_numpy(), left, left_size, right)
         rows = np.flatnonzero(most >= 0)
         at = table["at"].to_numpy()[rows]
-        columns = [table["key"].to_numpy()[rows], at - most[rows], at - least[rows] + LENGTH]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "start", "end"])
+        columns = [table["id"].to_numpy()[rows], table["key"].to_numpy()[rows], at - most[rows], at - least[rows] + LENGTH]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["rank", "key", "start", "end"])
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -178,11 +180,11 @@ def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, rank, data in zip(batch["key"].to_pylist(), batch["rank"].to_pylist(), batch["body"]):
+            for rank, data in zip(batch["rank"].to_pylist(), batch["body"]):
                 anchor, at, _, _ = anchors(np.frombuffer(data.as_py(), "u1"))
                 if len(at):
-                    same = [np.full(len(at), x, "i8") for x in (key, rank)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (anchor.view("i8"), *same, at)], ["anchor", "key", "id", "at"])
+                    columns = [pa.array(c) for c in (anchor.view("i8"), np.full(len(at), rank, "i8"), at)]
+                    yield pa.RecordBatch.from_arrays(columns, ["anchor", "rank", "at"])
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,13 +200,13 @@ def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc, data, spans in zip(*(batch[c].to_pylist() for c in ("id", "body", "spans"))):
+            for doc, key, data, spans in zip(*(batch[c].to_pylist() for c in ("id", "key", "body", "spans"))):
                 runs: list[dict[str, int]] = []
-                for span in sorted(spans or [], key=lambda s: (s["start"], s["end"])):
-                    if runs and span["start"] <= runs[-1]["end"]:
-                        runs[-1]["end"] = max(runs[-1]["end"], span["end"])
+                for start, end in sorted((s["start"], s["end"]) for s in spans or [] if s["key"] == key):
+                    if runs and start <= runs[-1]["end"]:
+                        runs[-1]["end"] = max(runs[-1]["end"], end)
                     else:
-                        runs.append(dict(span))
+                        runs.append({"start": start, "end": end})
                 edges = [0, *(x for run in runs for x in (run["start"], run["end"])), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 rows.append({"doc_id": doc, "n_bytes": len(data), "removed": runs, "kept": kept})
@@ -213,14 +215,17 @@ def remove_repeated(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     run = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     result = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("removed", pa.list_(run)), ("kept", pa.binary())])
 
-    found = slim.mapInArrow(find, "anchor bigint, key bigint, id bigint, at bigint").repartition("anchor")
-    shared = found.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    wanted = found.join(shared.select("anchor"), "anchor").groupBy("key").agg(F.collect_set("at").alias("wanted"))
-    around = slim.join(wanted, "key").mapInArrow(
+    # Rows that share an identifier share their wanted places; more than needed does no harm.
+    found = slim.select("rank", "body").mapInArrow(find, "anchor bigint, rank bigint, at bigint")
+    alike = Window.partitionBy("anchor")
+    shared = found.withColumns({"low": F.min("rank").over(alike), "high": F.max("rank").over(alike)}).where("low < high")
+    wanted = shared.groupBy("rank").agg(F.collect_set("at").alias("wanted"))
+    around = slim.join(wanted, "rank").mapInArrow(
         surroundings, "anchor bigint, key bigint, id bigint, at bigint, before bigint, body binary"
     )
-    spans = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_match, "key bigint, start bigint, end bigint")
-    spans = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return slim.join(spans, "key", "left").mapInArrow(
+    spans = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_match, "rank bigint, key bigint, start bigint, end bigint")
+    spans = spans.groupBy("rank").agg(F.collect_set(F.struct("key", "start", "end")).alias("spans"))
+    # The same shuffle of the texts serves both joins.
+    return slim.join(spans, "rank", "left").mapInArrow(
         cut, "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
     )
