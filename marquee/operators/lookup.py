@@ -60,26 +60,21 @@ def decode_ids(
             )
             .drop("__map")
         )
-    # Large dimension: explode, shuffle-join, and regroup by row and position.
-    tagged = df.withColumn("__row", F.monotonically_increasing_id())
-    exploded = tagged.select("__row", F.posexplode_outer(ids_col).alias("__pos", "__k"))
+    # Large dimension: each distinct array is decoded once, through a join.
+    lists = df.select(F.col(ids_col).alias("__ids")).where(F.size(ids_col) > 0).distinct()
     decoded = (
-        exploded.join(dim, "__k", "left")
-        .groupBy("__row")
-        .agg(
-            F.transform(
-                F.array_sort(
-                    F.filter(
-                        F.collect_list(F.struct("__pos", "__v")), lambda s: s["__v"].isNotNull()
-                    )
-                ),
-                lambda s: s["__v"],
-            ).alias(out)
-        )
+        lists.select("__ids", F.posexplode("__ids").alias("__pos", "__k"))
+        .join(dim, "__k")
+        .where(F.col("__v").isNotNull())
+        .groupBy("__ids")
+        .agg(F.array_sort(F.collect_list(F.struct("__pos", "__v"))).alias("__named"))
+    )
+    names = F.transform("__named", lambda s: s["__v"])
+    return (
+        df.join(decoded, F.col(ids_col) == F.col("__ids"), "left")
+        .withColumn(out, F.coalesce(names, F.array().cast("array<string>")))
+        .drop("__ids", "__named")
     )
-    return tagged.join(decoded, "__row", "left").withColumn(
-        out, F.coalesce(F.col(out), F.array().cast("array<string>"))
-    ).drop("__row")
 
 
 def contains_unknown(
@@ -108,17 +103,15 @@ def contains_unknown(
             )
             .drop("__known")
         )
-    tagged = df.withColumn("__row", F.monotonically_increasing_id())
-    exploded = tagged.select("__row", F.explode(ids_col).alias("__k"))
+    lists = df.select(F.col(ids_col).alias("__ids")).where(F.size(ids_col) > 0).distinct()
     bad = (
-        exploded.join(keys.withColumn("__hit", F.lit(True)), "__k", "left")
-        .where(F.col("__k").isNull() | F.col("__hit").isNull())
-        .select("__row")
+        lists.select("__ids", F.explode("__ids").alias("__k"))
+        .join(keys, "__k", "left_anti")
+        .select("__ids")
         .distinct()
-        .withColumn(out, F.lit(True))
     )
     return (
-        tagged.join(bad, "__row", "left")
-        .withColumn(out, F.coalesce(F.col(out), F.lit(False)))
-        .drop("__row")
+        df.join(bad, F.col(ids_col) == F.col("__ids"), "left")
+        .withColumn(out, F.col("__ids").isNotNull())
+        .drop("__ids")
     )

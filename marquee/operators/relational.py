@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,16 +12,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Drop columns by name; names that are absent are ignored."""
-    return df.drop(*list(cols))
-
-
-def select_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Project to ``mapping``'s keys, renamed to its values, in that order."""
-    return df.select([F.col(a).alias(b) for a, b in mapping.items()])
-
-
 def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop rows with a null (or NaN, for floating columns) in ``subset``."""
     return df.na.drop(subset=list(subset) if subset else None)
@@ -60,9 +50,11 @@ def latest_per_key(
     """
     payload = [c for c in (payload or df.columns) if c not in keys]
     order_exprs = [_col(c).alias(f"__o{i}") for i, c in enumerate(order_by)]
-    best = F.max(F.struct(*order_exprs, *[F.col(c) for c in payload])).alias("__best")
+    # A payload column that is also compared is carried once.
+    place = {c: f"__o{i}" for i, c in enumerate(order_by) if isinstance(c, str)}
+    best = F.max(F.struct(*order_exprs, *[F.col(c) for c in payload if c not in place])).alias("__best")
     return df.groupBy(*keys).agg(best).select(
-        *keys, *[F.col(f"__best.{c}").alias(c) for c in payload]
+        *keys, *[F.col(f"__best.{place.get(c, c)}").alias(c) for c in payload]
     )
 
 
@@ -81,7 +73,7 @@ def top_k_per_key(
     lets Spark insert a ``WindowGroupLimit`` before the shuffle.
     """
     order = [F.col(score).desc()]
-    if tie_break:
+    if tie_break and ties == "first":
         order.append(F.col(tie_break).asc())
     w = Window.partitionBy(key).orderBy(*order)
     fn = F.rank() if ties == "all" else F.row_number()
@@ -132,8 +124,3 @@ def with_position(df: DataFrame, order: Sequence[Column], out: str = "position")
         .withColumn(out, (F.col("__offset") + F.col("__local") + 1).cast("bigint"))
         .drop("__mid", "__part", "__local", "__offset")
     )
-
-
-def sort_by_recency(df: DataFrame, col: str = "extract_date", key: str = "id") -> DataFrame:
-    """Newest first (nulls last), then by key: the catalog's published order."""
-    return df.orderBy(F.col(col).desc_nulls_last(), F.col(key).asc())

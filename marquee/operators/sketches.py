@@ -77,8 +77,8 @@ def heavy_hitters(df: DataFrame, col: str, min_share: float = 0.02, error: float
 
     parts = df.select(col).mapInPandas(summarise, schema)
     totals = parts.agg(F.sum("rows").alias("__n")).scalar()
-    merged = parts.where(F.col("rows") == 0).groupBy("value").agg(F.sum("count").alias("__est"))
-    slack = F.ceil(F.col("__n") / F.lit(k + 1))
+    merged = parts.where(F.col("count") > 0).groupBy("value").agg(F.sum("count").alias("__est"))
+    slack = F.floor(F.col("__n") / F.lit(k + 1))
     return (
         merged.withColumn("__n", totals)
         .withColumn("records", (F.col("__est") + slack).cast("bigint"))

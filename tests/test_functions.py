@@ -67,3 +67,8 @@ def test_top_k_ties(spark):
     kept = filter_above(drop_missing(df, ["s"]), "s")
     assert top_k_per_key(kept, "k", "s", 3, "all").count() == 4
     assert top_k_per_key(kept, "k", "s", 3, "first", tie_break="o").count() == 3
+
+
+def test_top_k_keeps_all_ties_with_a_tie_break(spark):
+    df = spark.createDataFrame([(1, 0.5, o) for o in range(5)], "k long, s double, o long")
+    assert top_k_per_key(df, "k", "s", 3, "all", tie_break="o").count() == 5
