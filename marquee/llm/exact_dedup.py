@@ -76,17 +76,19 @@ def exact_groups(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     if stored.isEmpty():
         empty = "cast(null as bigint) keep_id", "0L group_size", "true kept"
         return stored.selectExpr("document", *empty, "digest")
-    state = cut_lineage(_keyed_state(f"{root}/arrivals", root, docs))
+    state = _keyed_state(f"{root}/arrivals", root, docs)
+    placed = cut_lineage(stored.select("digest", "row").join(state, "digest"))
 
-    # Full bytes of the kept documents, only where a digest was hit again.
+    # Full bytes only where a digest was hit again.
     body = normalised(F.col(f"document.`{text}`"))
-    hit = state.where("size > 1").select(F.col("keep_row").alias("row"), F.col("digest").alias("hit"))
-    kept_text = stored.join(hit, "row").select("hit", body.alias("kept_text"))
-    state = cut_lineage(state.join(kept_text, F.col("digest") == F.col("hit"), "left").drop("hit"))
-
-    joined = stored.join(state, "digest")
+    hits = placed.where("size > 1").select("digest", "row", "keep_row")
+    hits = cut_lineage(stored.select("row", body.alias("body")).join(hits, "row"))
+    kept_text = hits.where("row = keep_row").select("digest", F.col("body").alias("kept_body"))
     # Equal digests over different bytes: such a row stands for itself.
-    alone = F.col("kept_text").isNotNull() & (body != F.col("kept_text"))
+    alone = hits.join(kept_text, "digest").where("body != kept_body").select("row", F.lit(True).alias("alone"))
+
+    joined = stored.drop("digest").join(placed, "row").join(alone, "row", "left")
+    alone = F.coalesce("alone", F.lit(False))
     return joined.select(
         "document",
         F.when(alone, F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
