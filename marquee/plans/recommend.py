@@ -119,6 +119,23 @@ def recommend_similar_frames(
     return rank_candidates(cands, k, ties)
 
 
+def compare_recommendations(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Every recommended pair of either side as ``added``, ``dropped`` or ``kept``.
+
+    ``old_similarity`` and ``new_similarity`` are null where that side does not
+    recommend the pair.
+    """
+    pair = ["id", "recommended_id"]
+    old = old.select(*pair, F.col("similarity").alias("old_similarity"))
+    new = new.select(*pair, F.col("similarity").alias("new_similarity"))
+    change = (
+        F.when(F.col("old_similarity").isNull(), "added").when(F.col("new_similarity").isNull(), "dropped").otherwise("kept")
+    )
+    return old.join(new, pair, "full").select(
+        "id", F.col("recommended_id").alias("recommended_movie_id"), change.alias("change"), "old_similarity", "new_similarity"
+    )
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -265,6 +282,16 @@ def similarity_to_movie(spark: SparkSession, data_dir: str, target: int = 199000
     )
 
 
+def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What this year's snapshots change in the published recommendations."""
+    catalog = _catalog(spark, data_dir)
+    merged = merge_into_catalog_frames(
+        catalog, load_table(spark, data_dir, "trending_raw"), load_table(spark, data_dir, "genre_raw")
+    )
+    old, new = (recommend_similar_frames(c, direction="forward") for c in (catalog, merged))
+    return compare_recommendations(old, new)
+
+
 def recommend_for_new_movies(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """For movies first seen this year, the most similar merged-catalog movies."""
     catalog = _catalog(spark, data_dir)

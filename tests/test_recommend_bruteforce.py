@@ -92,3 +92,22 @@ def test_similar_pairs_and_target(spark, setup):
     want_t = {b: v for a, b, v in pairs.itertuples(index=False) if a == target}
     assert set(got_t) == set(want_t)
     assert all(abs(got_t[i] - want_t[i]) < 1e-6 for i in want_t)
+
+
+def test_recommendation_changes(spark, setup):
+    data_dir, _ = setup
+    changes = recommend.recommendation_changes(spark, data_dir).toPandas()
+    old = {tuple(r) for r in recommend.recommend_similar_forward(spark, data_dir).collect()}
+    assert set(changes["change"]) == {"added", "dropped", "kept"}
+    before = changes[changes["old_similarity"].notna()]
+    assert set(map(tuple, before[["id", "recommended_movie_id", "old_similarity"]].to_numpy())) == old
+    assert (before["change"] != "added").all() and not changes.duplicated(["id", "recommended_movie_id"]).any()
+
+
+def test_compare_recommendations(spark):
+    schema = "id bigint, recommended_id bigint, similarity float"
+    old = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.25)], schema)
+    new = spark.createDataFrame([(1, 2, 0.75), (2, 3, 0.5)], schema)
+    assert {tuple(r) for r in recommend.compare_recommendations(old, new).collect()} == {
+        (1, 2, "kept", 0.5, 0.75), (1, 3, "dropped", 0.25, None), (2, 3, "added", None, 0.5)
+    }
