@@ -21,41 +21,52 @@ from tokenizers import Tokenizer
 CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Pieces kept by a worker before it starts anew; bounds its memory.
 MAX_PIECES = 1_000_000
+#: New pieces that the tokenizer sees as one text.
+TOGETHER = 256
 
 
-class Encoder(dict):
-    """Encodes texts to little-endian unsigned 32-bit ids.
-
-    As a dictionary it maps each piece met so far to the ids it has after a space.
-    """
+class Encoder:
+    """Encodes texts to little-endian unsigned 32-bit ids."""
 
     def __init__(self, path: str):
-        super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
-        self._marks = {mark: self._ids(mark) for mark in ",."}
+        self._marks = {mark: self._ids(mark).tobytes() for mark in ",."}
+        self._separator = self._ids(" |")
+        self._known: dict[str, bytes] = {}  # the ids that a piece has after a space
 
-    def _ids(self, text: str) -> bytes:
+    def _ids(self, text: str) -> array:
         (found,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return array("I", found.ids).tobytes()
+        return array("I", found.ids)
 
-    def __missing__(self, piece: str) -> bytes:
-        if piece[-1:] in self._marks and piece[-2:-1].isalpha() and piece[-2] < "\u0250":
-            # A mark after a letter is a token of its own, so most words are met without it.
-            ids = self[piece[:-1]] + self._marks[piece[-1]]
-        else:
-            ids = self._ids(" " + piece)
-        self[piece] = ids
-        return ids
+    def _learn(self, pieces: set[str]) -> None:
+        """Add the ids of new pieces, encoded together as one text with separators."""
+        known, marks = self._known, self._marks
+        # A mark after a letter is a token of its own, so most words are met without it.
+        marked = [p for p in pieces if p[-1] in marks and p[-2:-1].isalpha() and p[-2] < "\u0250"]
+        new = list(pieces.difference(marked).union({p[:-1] for p in marked}.difference(known)))
+        for at in range(0, len(new), TOGETHER):
+            part = new[at : at + TOGETHER]
+            ids = self._ids(f" {' | '.join(part)}")
+            ends = [i for i, x in enumerate(ids) if x == self._separator[0]]
+            if len(self._separator) == 1 and len(ends) == len(part) - 1:
+                flat = ids.tobytes()
+                for piece, start, end in zip(part, [0, *(i + 1 for i in ends)], [*ends, len(ids)]):
+                    known[piece] = flat[4 * start : 4 * end]
+            else:  # some piece holds the separator itself
+                known.update((piece, self._ids(f" {piece}").tobytes()) for piece in part)
+        known.update((p, known[p[:-1]] + marks[p[-1]]) for p in marked)
 
     def encode(self, text: str | None, end_id: int) -> bytes:
         """The ids of ``text`` (null: none) followed by ``end_id``."""
         end = int(end_id).to_bytes(4, "little")
         if not text:
             return end
-        if len(self) > MAX_PIECES:
-            self.clear()
+        if len(self._known) > MAX_PIECES:
+            self._known.clear()
         first, *rest = CUT.split(text)
-        return self._ids(first) + b"".join(map(self.__getitem__, rest)) + end
+        if new := set(rest).difference(self._known):
+            self._learn(new)
+        return self._ids(first).tobytes() + b"".join(map(self._known.__getitem__, rest)) + end
 
 
 @lru_cache(maxsize=2)

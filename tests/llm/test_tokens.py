@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 from marquee.config import scratch_dir
 from marquee.llm import lattice, packing, token_files, trie_counts
 from marquee.llm.pieces import load_vocabulary
+from marquee.llm.tokens import Encoder
 from marquee.llm.trie_counts import WORD
 from tests.llm.corpus import documents, empty
 
@@ -101,3 +102,12 @@ def test_empty_tables(spark):
     manifest = token_files.write_token_files(none, scratch_dir(spark, "ids"), path("word_bpe_49k.json"))
     assert token_files.read_token_files(manifest).isEmpty()
     assert lattice.encode_documents(none, path("piece_bpe_32k.model")).isEmpty()
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_gives_the_ids_of_the_whole_text(name):
+    whole, own = Tokenizer.from_file(path(name)), Encoder(path(name))
+    texts = ["a|b c | d", " | ", "|", "a |b| c", "a  b\n c d, e. İstanbul ǅ f ́g", "x <|endoftext|> y", "don't | ,. . , x,, y. \t z ", "a b a"]
+    for text in texts:
+        ids = whole.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(own.encode(text, 2), "<u4").tolist() == [*ids, 2]
