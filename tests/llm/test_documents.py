@@ -62,6 +62,22 @@ def test_near_duplicate_groups(docs, tile, monkeypatch):
     assert len(set(group.values())) < len(group)
 
 
+def test_near_duplicate_chain_over_tiles(spark, monkeypatch):
+    """Chains of small edits, cut into many tiles, stay whole and apart from each other."""
+    monkeypatch.setattr(near_dedup, "TILE", 4)
+    monkeypatch.setattr(near_dedup, "SHARED", 1)
+    rows = []
+    for chain in range(2):
+        words = [f"w{chain}x{i}" for i in range(200)]
+        for step in range(30):
+            words[6 * step] = f"new{step}"
+            rows.append((100 * chain + step, " ".join(words)))
+    # Unlike the others, yet close enough to one end of the first chain to be a candidate.
+    rows.append((500, " ".join(rows[0][1].split()[:150])))
+    found = near_dedup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: r.component for r in found} == {i: 500 if i == 500 else i // 100 * 100 for i, _ in rows}
+
+
 def test_secret_spans(docs):
     for row in docs.select("text").collect():
         text, want = row.text or "", []
