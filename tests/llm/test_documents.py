@@ -65,7 +65,6 @@ def test_near_duplicate_groups(docs, tile, monkeypatch):
 def test_near_duplicate_chain_over_tiles(spark, monkeypatch):
     """Chains of small edits, cut into many tiles, stay whole and apart from each other."""
     monkeypatch.setattr(near_dedup, "TILE", 4)
-    monkeypatch.setattr(near_dedup, "SHARED", 1)
     rows = []
     for chain in range(2):
         words = [f"w{chain}x{i}" for i in range(200)]
