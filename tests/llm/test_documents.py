@@ -88,7 +88,7 @@ def test_secret_spans(docs):
     assert any("[assign]" in (t or "") for t in clean) and not any("hunter22" in (t or "") for t in clean)
 
 
-def test_repeated_passages(docs):
+def _check_passages(docs):
     rows, last = docs.collect(), 1 << 62
     first = {}
     for row in rows:
@@ -104,6 +104,26 @@ def test_repeated_passages(docs):
     assert sorted(found, key=repr) == sorted(want, key=repr)
 
 
+def test_repeated_passages(docs):
+    _check_passages(docs)
+
+
+def test_common_passage_does_not_fill_a_task(spark, docs, monkeypatch):
+    """Few of the texts around a passage that most documents hold are sorted together."""
+    match = passages._match
+
+    def checked(batches):
+        batches = list(batches)
+        assert max(Counter(a for b in batches for a in b["anchor"].to_pylist()).values(), default=0) <= 5
+        yield from match(iter(batches))
+
+    monkeypatch.setattr(passages, "CROWD", 5, raising=False)
+    monkeypatch.setattr(passages, "_match", checked)
+    passage = " ".join(f"common{i}" for i in range(30))
+    rows = [(i if i % 7 else None, f"{i * i} start {i} {passage} end {i} {i * i}") for i in range(1000, 1060)]
+    _check_passages(spark.createDataFrame(rows, "doc_id long, text string").union(docs.select("doc_id", "text")))
+
+
 def test_empty_tables(spark):
     none = empty(spark)
     assert exact_dedup.exact_groups(none).isEmpty() and near_dedup.near_duplicate_groups(none).isEmpty()
