@@ -42,7 +42,8 @@ class Encoder:
         """Add the ids of new pieces, encoded together as one text with separators."""
         known, marks = self._known, self._marks
         # A mark after a letter is a token of its own, so most words are met without it.
-        marked = [p for p in pieces if p[-1] in marks and p[-2:-1].isalpha() and p[-2] < "\u0250"]
+        # Not after a dotted capital I: in lower case it ends in a combining dot, which joins the mark.
+        marked = [p for p in pieces if p[-1] in marks and p[-2:-1].isalpha() and p[-2] < "\u0250" and p[-2] != "\u0130"]
         new = list(pieces.difference(marked).union({p[:-1] for p in marked}.difference(known)))
         for at in range(0, len(new), TOGETHER):
             part = new[at : at + TOGETHER]

@@ -108,6 +108,7 @@ def test_empty_tables(spark):
 def test_encoder_gives_the_ids_of_the_whole_text(name):
     whole, own = Tokenizer.from_file(path(name)), Encoder(path(name))
     texts = ["a|b c | d", " | ", "|", "a |b| c", "a  b\n c d, e. İstanbul ǅ f ́g", "x <|endoftext|> y", "don't | ,. . , x,, y. \t z ", "a b a"]
+    texts += ["a BİRİNCİ, BİRİNCİ. İ, b", " ".join(f"a x{chr(c)}, x{chr(c)}." for c in range(0x41, 0x250) if chr(c).isalpha())]
     for text in texts:
         ids = whole.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(own.encode(text, 2), "<u4").tolist() == [*ids, 2]
