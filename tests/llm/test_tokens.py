@@ -96,6 +96,14 @@ def test_unigram_counts_and_lattice(docs):
     assert sorted(((r.doc_id, r.text) for r in decoded), key=repr) == sorted(((r.doc_id, r.text or "") for r in docs.collect()), key=repr)
 
 
+def test_lattice_does_not_carry_long_words(spark):
+    """A text without spaces is one word; what is grouped and joined stays short."""
+    words, model = ["there12日本\n" * 240, "short"], path("piece_bpe_32k.model")
+    found = lattice.encode_words(spark.createDataFrame([(w,) for w in words], "word string"), model).collect()
+    assert max(len(r[0]) for r in found) <= 64
+    assert sorted(len(r.ids) for r in found) == sorted(best_tokens(w, load_vocabulary(model)) for w in words)
+
+
 def test_empty_tables(spark):
     none = empty(spark)
     assert packing.pack_documents(none, path("byte_bpe_50k.json")).isEmpty()
