@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.config import scratch_dir
-from marquee.llm import exact_dedup, host_trust, lattice, near_dedup, packing, passages, quality, secrets, token_files, trie_counts
+from marquee.llm import exact_dedup, host_trust, languages, lattice, near_dedup, packing, passages, quality, secrets, token_files, trie_counts
 from marquee.sources.tables import load_table
 
 
@@ -117,3 +117,15 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of them.
+
+    The others, chosen by a checksum of their id, are marked as held out.
+    """
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    docs = load_table(spark, data_dir, "documents")
+    filters = languages.fit_filters(docs.where(~held_out))
+    found = languages.identify(docs, filters).withColumnRenamed("id", "doc_id")
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
