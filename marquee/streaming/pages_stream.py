@@ -60,7 +60,4 @@ def pages_stream(
 def current_snapshot_rows(spark: SparkSession, table_root: str) -> DataFrame:
     """Raw movie snapshot rows of the pages chosen so far."""
     pages = log_table.current(spark, table_root, list(PAGE_KEY))
-    movies = classify_responses(
-        pages.where(F.col("endpoint") == MOVIE_ENDPOINT).withColumn("status", F.lit(200))
-    )
-    return movie_records(movies).select(*SNAPSHOT_COLUMNS)
+    return movie_records(pages.where(F.col("endpoint") == MOVIE_ENDPOINT)).select(*SNAPSHOT_COLUMNS)
