@@ -60,7 +60,7 @@ def latest_per_key(
 
 def top_k_per_key(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     score: str,
     k: int = 3,
     ties: str = "all",
@@ -97,6 +97,19 @@ def top_n(
     return df.orderBy(F.col(by).desc_nulls_last(), F.col(tie_break).asc()).limit(n)
 
 
+def top_n_per_group(df: DataFrame, group: str, order: Sequence[Column], n: int, spread: str = "id", parts: int = 64) -> DataFrame:
+    """The first ``n`` rows of every group by a total ``order``.
+
+    Each group is first cut down in ``parts`` shares, dealt by ``spread``, so no
+    task sorts a whole group; the last step sees at most ``parts * n`` rows of one.
+    """
+    share = F.pmod(F.xxhash64(spread), F.lit(parts))
+    for keys in ([group, share], [group]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        df = df.withColumn("__place", place).where(F.col("__place") <= n).drop("__place")
+    return df
+
+
 def with_position(df: DataFrame, order: Sequence[Column], out: str = "position") -> DataFrame:
     """Number rows 1, 2, ... in a total ``order`` without a single-task window.
 

@@ -142,6 +142,31 @@ def _make_kernel(
     return kernel
 
 
+def _grouped_scores(vectors, within, num_features, mode, k, threshold, direction, rows_per_block) -> DataFrame:
+    kernel = _make_kernel(num_features, mode, k, threshold, direction, symmetric=True, approximate=False)
+
+    def scored(key, pdf):
+        found = kernel(pdf)
+        found.insert(0, within, key[0])
+        return found
+
+    sizes = vectors.groupBy(within).agg(F.ceil(F.count(F.lit(1)) / rows_per_block).cast("int").alias("__b"))
+    own = F.pmod(F.xxhash64("id"), F.col("__b")).cast("int")
+    placed = (
+        vectors.select(within, "id", "indices", "unit")
+        .join(sizes, within)
+        .withColumn("__blk", own)
+        .withColumn("__j", F.explode(F.sequence(F.lit(0), F.col("__b") - 1)))
+    )
+    low, high = F.least("__blk", "__j"), F.greatest("__blk", "__j")
+    rows = placed.select(
+        within, low.alias("__low"), high.alias("__high"), F.when(F.col("__blk") == low, 0).otherwise(1).alias("__side"),
+        (low == high).alias("__diag"), "id", "indices", "unit",
+    )
+    schema = T.StructType([vectors.schema[within], *PAIR_SCHEMA.fields])
+    return rows.groupBy(within, "__low", "__high").applyInPandas(scored, schema)
+
+
 def pair_scores(
     vectors: DataFrame,
     others: DataFrame | None = None,
@@ -152,6 +177,7 @@ def pair_scores(
     direction: str = "both",
     rows_per_block: int = ROWS_PER_BLOCK,
     approximate: bool = False,
+    within: str | None = None,
 ) -> DataFrame:
     """Candidate ``(id, other_id, score)`` rows with raw cosine scores.
 
@@ -166,7 +192,13 @@ def pair_scores(
     score afterwards.  ``approximate=True`` selects candidates from float32
     products and rescores them exactly in float64: reported scores are exact,
     but a neighbour within float32 error of the cut can be missed.
+
+    With ``within`` only rows of ``vectors`` with the same value in that column
+    are compared, and the column comes first in the result.  An id may stand in
+    several such groups.  Each is cut into blocks by its own size.
     """
+    if within is not None:
+        return _grouped_scores(vectors, within, num_features, mode, k, threshold, direction, rows_per_block)
     spark = vectors.sparkSession
     cols = ["id", "indices", "unit"]
     left = vectors.select(*cols)

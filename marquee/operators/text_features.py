@@ -124,6 +124,30 @@ def fit_idf(
     )
 
 
+def weigh_per_group(counts: DataFrame, group: str, num_features: int = NUM_FEATURES, out: str = "weights") -> DataFrame:
+    """Like fitting and applying IDF once for every value of ``group``.
+
+    Each group is a corpus of its own.  Its weights travel as one array of
+    ``num_features`` values, whatever the number of its rows.
+    """
+    sizes = counts.groupBy(group).agg(F.count(F.lit(1)).alias("__n"))
+    used = (
+        counts.select(group, F.explode("indices").alias("__i"))
+        .groupBy(group, "__i")
+        .agg(F.count(F.lit(1)).alias("__df"))
+        .groupBy(group)
+        .agg(F.map_from_entries(F.collect_list(F.struct("__i", "__df"))).alias("__df"))
+    )
+    doc_freq = F.transform(
+        F.sequence(F.lit(0), F.lit(num_features - 1)), lambda i: F.coalesce(F.try_element_at(F.col("__df"), i), F.lit(0))
+    )
+    idf = F.transform(doc_freq, lambda d: F.log((F.col("__n") + 1) / (d + 1)))
+    fitted = sizes.join(used, group).select(group, idf.alias("__idf"))
+    # Rows of a group without any term keep their empty vectors.
+    weight = F.zip_with("indices", "counts", lambda i, c: c * F.element_at(F.col("__idf"), i + 1))
+    return counts.join(fitted, group, "left").withColumn(out, F.when(F.size("indices") > 0, weight).otherwise(F.array().cast("array<double>"))).drop("__idf")
+
+
 def idf_array(idf: DataFrame) -> DataFrame:
     """The fitted IDF table as one row holding a dense ``__idf`` array.
 

@@ -115,6 +115,48 @@ def build_catalog_frames(trending_raw: DataFrame, genre_raw: DataFrame) -> tuple
     return _catalog_order(catalog), dimension
 
 
+def movie_versions(trending_raw: DataFrame) -> DataFrame:
+    """The record that stood for each movie, with the dates between which it did.
+
+    Per movie and snapshot date one record wins; it is valid from that date until
+    the movie's next one (``valid_to``, null for the last).  Undated records are
+    left out.
+    """
+    dated = dated_movies(trending_raw).where("extract_date is not null")
+    weekly = latest_movies(dated, keys=("id", "extract_date")).withColumnRenamed("extract_date", "valid_from")
+    following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
+    return weekly.withColumn("valid_to", following)
+
+
+def at_run_dates(versions: DataFrame, run_dates: DataFrame, start: str, end: str) -> DataFrame:
+    """Each version once for every ``run_date`` from ``start`` until before ``end`` (null: no end).
+
+    There is one run date per weekly snapshot, so all of them travel as one array.
+    """
+    dates = run_dates.agg(F.collect_list("run_date")).scalar()
+    valid = F.filter("__dates", lambda d: (d >= F.col(start)) & (F.col(end).isNull() | (d < F.col(end))))
+    return versions.withColumn("__dates", dates).withColumn("run_date", F.explode(valid)).drop("__dates")
+
+
+def decode_genres_as_of(df: DataFrame, genre_raw: DataFrame, run_dates: DataFrame) -> DataFrame:
+    """Add ``genre_names`` as the genre lists up to each row's ``run_date`` give them."""
+    lists = dated_genres(genre_raw).where("extract_date is not null and id is not null")
+    names = lists.groupBy("id", "extract_date").agg(F.max("name").alias("name"))
+    until = F.lead("extract_date").over(Window.partitionBy("id").orderBy("extract_date"))
+    per_date = at_run_dates(names.withColumn("until", until), run_dates, "extract_date", "until").select("run_date", "id", "name")
+    # Each distinct list of genres is decoded once per date, through a join on the id.
+    wanted = df.select("run_date", "genre_ids").distinct()
+    each = wanted.select("run_date", "genre_ids", F.posexplode("genre_ids").alias("position", "id"))
+    labels = (
+        each.join(per_date, ["run_date", "id"])
+        .where("name is not null")
+        .groupBy("run_date", "genre_ids")
+        .agg(F.array_sort(F.collect_list(F.struct("position", "name"))).alias("found"))
+        .select("run_date", "genre_ids", join_labels(F.col("found.name")).alias("genre_names"))
+    )
+    return df.join(labels, ["run_date", "genre_ids"], "left").fillna({"genre_names": ""})
+
+
 def merge_into_catalog_frames(
     catalog: DataFrame, trending_raw: DataFrame, genre_raw: DataFrame
 ) -> DataFrame:

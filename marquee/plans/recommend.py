@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marquee.config import cut_lineage
 from marquee.functions.text import content_text
 from marquee.operators.graph import connected_components
-from marquee.operators.relational import top_k_per_key, top_n
+from marquee.operators.relational import top_k_per_key, top_n, top_n_per_group
 from marquee.operators.similarity import l2_normalized, pair_scores, rounded, score_against
 from marquee.operators.text_features import (
     NUM_FEATURES,
@@ -25,8 +25,9 @@ from marquee.operators.text_features import (
     term_bucket,
     term_counts,
     tokens_frame,
+    weigh_per_group,
 )
-from marquee.plans.catalog import merge_into_catalog_frames
+from marquee.plans.catalog import at_run_dates, decode_genres_as_of, merge_into_catalog_frames, movie_versions
 from marquee.sources.tables import load_table
 
 CORPUS_SIZE = 2500
@@ -119,6 +120,37 @@ def recommend_similar_frames(
     return rank_candidates(cands, k, ties)
 
 
+def recommend_as_of_frames(
+    movies: DataFrame, genre_raw: DataFrame, n: int = CORPUS_SIZE, k: int = 3, run_dates: Sequence[str] | None = None
+) -> DataFrame:
+    """What each weekly run would have recommended, for every snapshot date at once.
+
+    ``movies`` and ``genre_raw`` are raw records.  A run knows the records dated
+    up to its own date; it compares the ``n`` most popular movies with weights
+    fitted on them and offers higher ids only.  ``run_dates`` (``yyyyMMdd``) limits
+    the runs, not what they know.  Returns ``run_date``, ``id``,
+    ``recommended_id`` and ``similarity``.
+
+    Only ids, dates and popularity are expanded to run dates.  Texts join the
+    movies that were chosen, at most ``n`` a date.
+    """
+    versions = cut_lineage(movie_versions(movies))
+    runs = versions.select(F.col("valid_from").alias("run_date")).distinct()
+    if run_dates is not None:
+        runs = runs.where(F.date_format("run_date", "yyyyMMdd").isin(list(run_dates)))
+    narrow = at_run_dates(versions.select("id", "valid_from", "valid_to", "popularity"), runs, "valid_from", "valid_to")
+    corpus = top_n_per_group(narrow, "run_date", [F.col("popularity").desc_nulls_last(), F.col("id").asc()], n)
+    texts = corpus.select("run_date", "id", "valid_from").join(versions.select("id", "valid_from", "title", "overview", "genre_ids"), ["id", "valid_from"])
+    named = decode_genres_as_of(texts, genre_raw, runs)
+
+    content = named.select("run_date", "id", content_text(list(TEXT_COLUMNS)).alias("content"))
+    counts = cut_lineage(term_counts(tokens_frame(content)).select("run_date", "id", "indices", "counts"))
+    vectors = l2_normalized(weigh_per_group(counts, "run_date")).select("run_date", "id", "indices", "unit")
+    found = pair_scores(vectors, k=k, direction="forward", within="run_date").where("score > 0")
+    top = top_k_per_key(found.withColumn("similarity", rounded("score")), ["run_date", "id"], "similarity", k=k)
+    return top.select("run_date", "id", F.col("other_id").alias("recommended_id"), F.col("similarity").cast("float").alias("similarity"))
+
+
 def compare_recommendations(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every recommended pair of either side as ``added``, ``dropped`` or ``kept``.
 
