@@ -64,7 +64,7 @@ def _block_count(n: int, parallelism: int, rows_per_block: int) -> int:
 
 
 def _make_kernel(
-    num_features: int, mode: str, k: int, threshold: float, direction: str, symmetric: bool, approximate: bool
+    num_features: int, mode: str, k: int, threshold: float, direction: str, symmetric: bool
 ):
     """Build the per-block-pair function; self-contained so it pickles by value."""
 
@@ -72,10 +72,7 @@ def _make_kernel(
         import numpy as np
         import pandas as pd
 
-        # Approximate mode ranks in float32 (half the memory, faster BLAS) and
-        # rescores the kept candidates exactly, so only near-ties can be missed.
         margin = 1e-6
-        dtype = np.float32 if approximate else np.float64
 
         def dense(part):
             m = np.zeros((len(part), num_features), dtype=np.float64)
@@ -87,7 +84,7 @@ def _make_kernel(
                 m[rows, cols] = vals
             return m
 
-        def emit(src_ids, dst_ids, s, out, src_m=None, dst_m=None):
+        def emit(src_ids, dst_ids, s, out):
             # s: scores, rows follow src_ids, columns dst_ids; non-candidates are -inf.
             if s.size == 0:
                 return
@@ -100,11 +97,7 @@ def _make_kernel(
                 keep = s >= threshold - margin
             r, c = np.nonzero(keep)
             if len(r):
-                if approximate:
-                    exact = np.einsum("ij,ij->i", src_m[r].astype(np.float64), dst_m[c].astype(np.float64))
-                else:
-                    exact = s[r, c]
-                out.append(pd.DataFrame({"id": src_ids[r], "other_id": dst_ids[c], "score": exact}))
+                out.append(pd.DataFrame({"id": src_ids[r], "other_id": dst_ids[c], "score": s[r, c]}))
 
         side = pdf["__side"].to_numpy()
         a = pdf[side == 0]
@@ -114,27 +107,25 @@ def _make_kernel(
         if symmetric and bool(pdf["__diag"].iloc[0]):
             # Diagonal block: score each pair once, mirror, drop self-pairs.
             m = dense(a)
-            mt = m.astype(dtype)
-            s = (mt @ mt.T).astype(np.float64)
-            s = np.triu(s, 1)
+            s = np.triu(m @ m.T, 1)
             s = s + s.T
             np.fill_diagonal(s, -np.inf)
             if direction == "forward":
                 s = np.where(a_ids[:, None] < a_ids[None, :], s, -np.inf)
-            emit(a_ids, a_ids, s, out, m, m)
+            emit(a_ids, a_ids, s, out)
         else:
             b_ids = b["id"].to_numpy(dtype=np.int64)
             am, bm = dense(a), dense(b)
-            s = (am.astype(dtype) @ bm.astype(dtype).T).astype(np.float64)
+            s = am @ bm.T
             s = np.where(a_ids[:, None] != b_ids[None, :], s, -np.inf)
             if direction == "forward":
-                emit(a_ids, b_ids, np.where(a_ids[:, None] < b_ids[None, :], s, -np.inf), out, am, bm)
+                emit(a_ids, b_ids, np.where(a_ids[:, None] < b_ids[None, :], s, -np.inf), out)
                 if symmetric:
-                    emit(b_ids, a_ids, np.where(b_ids[:, None] < a_ids[None, :], s.T, -np.inf), out, bm, am)
+                    emit(b_ids, a_ids, np.where(b_ids[:, None] < a_ids[None, :], s.T, -np.inf), out)
             else:
-                emit(a_ids, b_ids, s, out, am, bm)
+                emit(a_ids, b_ids, s, out)
                 if symmetric:
-                    emit(b_ids, a_ids, s.T, out, bm, am)
+                    emit(b_ids, a_ids, s.T, out)
         if not out:
             return pd.DataFrame({"id": pd.Series([], dtype="int64"), "other_id": pd.Series([], dtype="int64"), "score": pd.Series([], dtype="float64")})
         return pd.concat(out, ignore_index=True)
@@ -143,7 +134,7 @@ def _make_kernel(
 
 
 def _grouped_scores(vectors, within, num_features, mode, k, threshold, direction, rows_per_block) -> DataFrame:
-    kernel = _make_kernel(num_features, mode, k, threshold, direction, symmetric=True, approximate=False)
+    kernel = _make_kernel(num_features, mode, k, threshold, direction, symmetric=True)
 
     def scored(key, pdf):
         found = kernel(pdf)
@@ -176,7 +167,6 @@ def pair_scores(
     threshold: float = 0.0,
     direction: str = "both",
     rows_per_block: int = ROWS_PER_BLOCK,
-    approximate: bool = False,
     within: str | None = None,
 ) -> DataFrame:
     """Candidate ``(id, other_id, score)`` rows with raw cosine scores.
@@ -189,9 +179,7 @@ def pair_scores(
     ``mode="topk"`` keeps, per ``id``, every positive candidate that could be
     within the top ``k`` after rounding; ``mode="threshold"`` keeps the pairs
     that could round to at least ``threshold``.  Rank or filter the rounded
-    score afterwards.  ``approximate=True`` selects candidates from float32
-    products and rescores them exactly in float64: reported scores are exact,
-    but a neighbour within float32 error of the cut can be missed.
+    score afterwards.
 
     With ``within`` only rows of ``vectors`` with the same value in that column
     are compared, and the column comes first in the result.  An id may stand in
@@ -234,10 +222,73 @@ def pair_scores(
             .select((F.col("__i") * b_right + F.col("__blk")).alias("__pair"), F.lit(1).alias("__side"), *cols)
         )
         rows = lrows.unionByName(rrows)
-    kernel = _make_kernel(num_features, mode, k, threshold, direction, symmetric, approximate)
+    kernel = _make_kernel(num_features, mode, k, threshold, direction, symmetric)
     return rows.groupBy("__pair").applyInPandas(kernel, PAIR_SCHEMA)
 
 
+def _listed(vectors: DataFrame, buckets: Column) -> DataFrame:
+    return vectors.select(F.explode(buckets).alias("bucket"), "id", "indices", "unit")
+
+
+def near_pairs(vectors: DataFrame, idf: DataFrame, threshold: float, num_features: int = 2048) -> DataFrame:
+    """All pairs ``id < other_id`` whose cosine could round to ``threshold`` or more.
+
+    Exact, without comparing all pairs.  Take each vector's buckets from the
+    rarest on, and stop once the rest of the vector is shorter than the threshold.
+    Two vectors without a common bucket in these leading parts can't reach it, so
+    rows are compared only where they share one.
+    """
+    # Rarer buckets weigh more; the order is the same for every vector.
+    weight = idf.agg(F.transform(F.array_sort(F.collect_list(F.struct("bucket", "idf"))), lambda s: s["idf"])).scalar()
+    least = (threshold - ROUNDING_MARGIN) ** 2 - 1e-9
+    ranked = vectors.withColumn("__idf", weight).withColumn(
+        "__parts",
+        F.array_sort(
+            F.zip_with("indices", "unit", lambda i, v: F.struct((-F.element_at("__idf", i + 1)).alias("o"), i.alias("i"), (v * v).alias("w")))
+        ),
+    )
+    start = F.struct(F.lit(1.0).alias("rest"), F.array().cast("array<int>").alias("kept"))
+    leading = F.aggregate(
+        "__parts",
+        start,
+        lambda acc, p: F.struct(
+            (acc["rest"] - p["w"]).alias("rest"),
+            F.when(acc["rest"] >= least, F.concat(acc["kept"], F.array(p["i"]))).otherwise(acc["kept"]).alias("kept"),
+        ),
+        lambda acc: acc["kept"],
+    )
+    found = pair_scores(
+        _listed(ranked, leading), num_features=num_features, mode="threshold", threshold=threshold, direction="forward", within="bucket"
+    )
+    return found.groupBy("id", "other_id").agg(F.max("score").alias("score"))
+
+
+def heavy_lists(vectors: DataFrame, mass: float = 0.85) -> DataFrame:
+    """Each vector under its heaviest buckets, as many as hold ``mass`` of its squared length."""
+    heavy = F.array_sort(F.zip_with("indices", "unit", lambda i, v: F.struct((-v * v).alias("w"), i.alias("i"))))
+    start = F.struct(F.lit(0.0).alias("held"), F.array().cast("array<int>").alias("kept"))
+    buckets = F.aggregate(
+        heavy,
+        start,
+        lambda acc, p: F.struct(
+            (acc["held"] - p["w"]).alias("held"),
+            F.when(acc["held"] < mass, F.concat(acc["kept"], F.array(p["i"]))).otherwise(acc["kept"]).alias("kept"),
+        ),
+        lambda acc: acc["kept"],
+    )
+    return _listed(vectors, buckets)
+
+
+def indexed_neighbours(vectors: DataFrame, k: int, mass: float = 0.85, num_features: int = 2048) -> DataFrame:
+    """Likely nearest neighbours with exact scores, from a fraction of all pairs.
+
+    Vectors are compared only within their :func:`heavy_lists`.  Near neighbours
+    owe their score to heavy buckets, so few are missed.
+    """
+    found = pair_scores(heavy_lists(vectors, mass), num_features=num_features, k=k, within="bucket")
+    return found.groupBy("id", "other_id").agg(F.max("score").alias("score"))
+
+
 def score_against(vectors: DataFrame, target: DataFrame, num_features: int = 2048) -> DataFrame:
     """Raw cosine of every row of ``vectors`` against the single row ``target``.
 

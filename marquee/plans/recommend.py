@@ -17,7 +17,7 @@ from marquee.config import cut_lineage
 from marquee.functions.text import content_text
 from marquee.operators.graph import connected_components
 from marquee.operators.relational import top_k_per_key, top_n, top_n_per_group
-from marquee.operators.similarity import l2_normalized, pair_scores, rounded, score_against
+from marquee.operators.similarity import indexed_neighbours, l2_normalized, near_pairs, pair_scores, rounded, score_against
 from marquee.operators.text_features import (
     NUM_FEATURES,
     TfidfModel,
@@ -102,7 +102,6 @@ def recommend_similar_frames(
     direction: str = "both",
     ties: str = "all",
     num_features: int = NUM_FEATURES,
-    approximate: bool = False,
     **text_options,
 ) -> DataFrame:
     """Top ``k`` most similar corpus movies per corpus movie.
@@ -114,9 +113,7 @@ def recommend_similar_frames(
     corpus = corpus_frame(catalog, n)
     _, weights = fit_vectors(corpus, num_features=num_features, **text_options)
     vec = unit_vectors(weights)
-    cands = pair_scores(
-        vec, num_features=num_features, mode="topk", k=k, direction=direction, approximate=approximate
-    )
+    cands = pair_scores(vec, num_features=num_features, mode="topk", k=k, direction=direction)
     return rank_candidates(cands, k, ties)
 
 
@@ -268,18 +265,17 @@ def recommend_full_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_similar_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate top three for every catalog movie (float32 candidate
-    search, exact rescoring, three per id with ties to the smaller id)."""
-    return recommend_similar_frames(_catalog(spark, data_dir), n=None, ties="first", approximate=True)
+    """Approximate top three for every catalog movie: candidates from an index of
+    heavy buckets, exact scores, three per id with ties to the smaller id."""
+    _, weights = fit_vectors(_catalog(spark, data_dir))
+    return rank_candidates(indexed_neighbours(unit_vectors(weights), k=3), 3, "first")
 
 
-def similar_pairs_frames(catalog: DataFrame, threshold: float) -> DataFrame:
+def similar_pairs_frames(vectors: DataFrame, idf: DataFrame, threshold: float) -> DataFrame:
     """Unordered pairs ``(id_a < id_b)`` whose rounded cosine is >= ``threshold``."""
-    _, weights = fit_vectors(catalog)
-    vec = unit_vectors(weights)
-    cands = pair_scores(vec, mode="threshold", threshold=threshold, direction="forward")
     return (
-        cands.withColumn("similarity", rounded("score"))
+        near_pairs(vectors, idf, threshold)
+        .withColumn("similarity", rounded("score"))
         .where((F.col("score") > 0) & (F.col("similarity") >= threshold))
         .select(F.col("id").alias("id_a"), F.col("other_id").alias("id_b"), "similarity")
     )
@@ -287,19 +283,30 @@ def similar_pairs_frames(catalog: DataFrame, threshold: float) -> DataFrame:
 
 def similar_pairs_above_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
     """Pairs of catalog movies with nearly the same content (cosine >= 0.9)."""
-    return similar_pairs_frames(_catalog(spark, data_dir), threshold)
+    model, weights = fit_vectors(_catalog(spark, data_dir))
+    return similar_pairs_frames(unit_vectors(weights), model.idf, threshold)
+
+
+def duplicate_clusters_frames(catalog: DataFrame, threshold: float) -> DataFrame:
+    """Components of two or more movies, linked where the cosine reaches ``threshold``.
+
+    Movies with equal vectors are first reduced to the one with the smallest id,
+    so a group of copies costs one link per copy, not one per pair.
+    """
+    model, weights = fit_vectors(catalog)
+    vectors = cut_lineage(unit_vectors(weights))
+    distinct = cut_lineage(vectors.groupBy("indices", "unit").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")))
+    pairs = similar_pairs_frames(distinct, model.idf, threshold).select(F.col("id_a").alias("src"), F.col("id_b").alias("dst"))
+    repeated = distinct.where("copies > 1").withColumnRenamed("id", "src")
+    copies = vectors.withColumnRenamed("id", "dst").join(repeated, ["indices", "unit"]).where("src != dst").select("src", "dst")
+    comps = connected_components(pairs.unionByName(copies))
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return comps.join(sizes, "component").select("id", F.col("component").alias("cluster_id"), "cluster_size")
 
 
 def content_duplicate_clusters(spark: SparkSession, data_dir: str, threshold: float = 0.95) -> DataFrame:
     """Connected components of the near-duplicate graph (cosine >= 0.95)."""
-    edges = similar_pairs_frames(_catalog(spark, data_dir), threshold).select(
-        F.col("id_a").alias("src"), F.col("id_b").alias("dst")
-    )
-    comps = connected_components(edges)
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comps.join(sizes, "component").select(
-        "id", F.col("component").alias("cluster_id"), "cluster_size"
-    )
+    return duplicate_clusters_frames(_catalog(spark, data_dir), threshold)
 
 
 def similarity_to_movie(spark: SparkSession, data_dir: str, target: int = 1990001) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from marquee.operators import similarity
 from marquee.plans import recommend
 from marquee.sources.tables import load_table
 from tests.conftest import data_root
@@ -111,3 +112,53 @@ def test_compare_recommendations(spark):
     assert {tuple(r) for r in recommend.compare_recommendations(old, new).collect()} == {
         (1, 2, "kept", 0.5, 0.75), (1, 3, "dropped", 0.25, None), (2, 3, "added", None, 0.5)
     }
+
+
+@pytest.fixture(scope="module")
+def near_copies(spark):
+    """Made-up movies: chains of small edits, equal texts, and unlike ones."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for chain in range(6):
+        words = [f"w{rng.integers(400)}" for _ in range(60)]
+        for step in range(12):
+            words[rng.integers(60)] = f"w{rng.integers(400)}"
+            rows += [" ".join(words)] * (1 + (step == 5) * 6)
+    rows += [f"alone{i} {' '.join(f'w{rng.integers(400)}' for _ in range(10))}" for i in range(60)] + ["", None]
+    return spark.createDataFrame([(i, None, t, "") for i, t in enumerate(rows)], "id long, title string, overview string, genre_names string")
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.9, 0.95])
+def test_near_copies_equal_brute_force(near_copies, threshold):
+    model, weights = recommend.fit_vectors(near_copies)
+    vectors = recommend.unit_vectors(weights)
+    pdf = vectors.toPandas()
+    dense = np.zeros((len(pdf), 2048))
+    for n, (indices, unit) in enumerate(zip(pdf["indices"], pdf["unit"])):
+        dense[n, indices] = unit
+    ids, scores = pdf["id"].tolist(), dense @ dense.T
+    want = {
+        (ids[i], ids[j]): half_up(scores[i, j])
+        for i in range(len(ids)) for j in range(len(ids)) if ids[i] < ids[j] and half_up(scores[i, j]) >= threshold
+    }
+    found = {(r.id_a, r.id_b): r.similarity for r in recommend.similar_pairs_frames(vectors, model.idf, threshold).collect()}
+    assert len(want) > 100 and found.keys() == want.keys() and all(abs(found[p] - want[p]) < 1e-5 for p in want)
+
+    group = {i: i for i in ids}
+    for pair in want:
+        low, high = sorted(group[i] for i in pair)
+        group = {i: low if g == high else g for i, g in group.items()}
+    sizes = pd.Series(group).value_counts()
+    clusters = {(r.id, r.cluster_id, r.cluster_size) for r in recommend.duplicate_clusters_frames(near_copies, threshold).collect()}
+    assert clusters == {(i, g, sizes[g]) for i, g in group.items() if sizes[g] > 1}
+
+
+def test_index_compares_few_pairs(spark):
+    """Less than a third of all pairs is scored, and nine in ten neighbours are found."""
+    data_dir = os.path.join(data_root(), "sf0.1")
+    exact = {(r.id, r.recommended_id) for r in recommend.recommend_similar_frames(load_table(spark, data_dir, "movie_catalog"), n=None, ties="first").collect()}
+    found = {(r.id, r.recommended_id) for r in recommend.recommend_similar_approx(spark, data_dir).collect()}
+    assert len(found & exact) >= 0.9 * len(exact)
+    _, weights = recommend.fit_vectors(load_table(spark, data_dir, "movie_catalog"))
+    n, lists = weights.count(), similarity.heavy_lists(recommend.unit_vectors(weights)).groupBy("bucket").count()
+    assert lists.selectExpr("sum(count * (count - 1) / 2)").first()[0] < n * (n - 1) / 6
