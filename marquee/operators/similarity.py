@@ -63,29 +63,20 @@ def _block_count(n: int, parallelism: int, rows_per_block: int) -> int:
     return max(1, by_size, by_cores)
 
 
-def _make_kernel(
-    num_features: int, mode: str, k: int, threshold: float, direction: str, symmetric: bool
-):
-    """Build the per-block-pair function; self-contained so it pickles by value."""
+def _make_scorer(mode: str, k: int, threshold: float, direction: str, symmetric: bool):
+    """Build the function that scores one block pair; self-contained so it pickles by value."""
 
-    def kernel(pdf):
+    def score(a_ids, am, b_ids=None, bm=None):
+        """``(ids, other ids, scores)`` of the candidates; without ``b`` those within ``a``."""
         import numpy as np
-        import pandas as pd
 
         margin = 1e-6
+        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
 
-        def dense(part):
-            m = np.zeros((len(part), num_features), dtype=np.float64)
-            if len(part):
-                lens = part["indices"].map(len).to_numpy()
-                rows = np.repeat(np.arange(len(part)), lens)
-                cols = np.concatenate(part["indices"].to_numpy()).astype(np.int64)
-                vals = np.concatenate(part["unit"].to_numpy()).astype(np.float64)
-                m[rows, cols] = vals
-            return m
-
-        def emit(src_ids, dst_ids, s, out):
+        def emit(src_ids, dst_ids, s):
             # s: scores, rows follow src_ids, columns dst_ids; non-candidates are -inf.
+            if direction == "forward":
+                s = np.where(src_ids[:, None] < dst_ids[None, :], s, -np.inf)
             if s.size == 0:
                 return
             if mode == "topk":
@@ -96,50 +87,96 @@ def _make_kernel(
             else:
                 keep = s >= threshold - margin
             r, c = np.nonzero(keep)
-            if len(r):
-                out.append(pd.DataFrame({"id": src_ids[r], "other_id": dst_ids[c], "score": s[r, c]}))
+            out.append((src_ids[r], dst_ids[c], s[r, c]))
 
-        side = pdf["__side"].to_numpy()
-        a = pdf[side == 0]
-        b = pdf[side == 1]
-        out = []
-        a_ids = a["id"].to_numpy(dtype=np.int64)
-        if symmetric and bool(pdf["__diag"].iloc[0]):
-            # Diagonal block: score each pair once, mirror, drop self-pairs.
-            m = dense(a)
-            s = np.triu(m @ m.T, 1)
+        if b_ids is None:
+            # Score each pair once, mirror, drop self-pairs.
+            s = np.triu(am @ am.T, 1)
             s = s + s.T
             np.fill_diagonal(s, -np.inf)
-            if direction == "forward":
-                s = np.where(a_ids[:, None] < a_ids[None, :], s, -np.inf)
-            emit(a_ids, a_ids, s, out)
+            emit(a_ids, a_ids, s)
         else:
-            b_ids = b["id"].to_numpy(dtype=np.int64)
-            am, bm = dense(a), dense(b)
-            s = am @ bm.T
-            s = np.where(a_ids[:, None] != b_ids[None, :], s, -np.inf)
-            if direction == "forward":
-                emit(a_ids, b_ids, np.where(a_ids[:, None] < b_ids[None, :], s, -np.inf), out)
-                if symmetric:
-                    emit(b_ids, a_ids, np.where(b_ids[:, None] < a_ids[None, :], s.T, -np.inf), out)
-            else:
-                emit(a_ids, b_ids, s, out)
-                if symmetric:
-                    emit(b_ids, a_ids, s.T, out)
-        if not out:
-            return pd.DataFrame({"id": pd.Series([], dtype="int64"), "other_id": pd.Series([], dtype="int64"), "score": pd.Series([], dtype="float64")})
-        return pd.concat(out, ignore_index=True)
+            s = np.where(a_ids[:, None] != b_ids[None, :], am @ bm.T, -np.inf)
+            emit(a_ids, b_ids, s)
+            if symmetric:
+                emit(b_ids, a_ids, s.T)
+        return [np.concatenate(column) for column in zip(*out)]
+
+    return score
+
+
+def _make_kernel(num_features: int, symmetric: bool, score):
+    """Build the function for one block pair of whole blocks, given as one pandas frame."""
+
+    def kernel(pdf):
+        import numpy as np
+        import pandas as pd
+
+        def dense(part):
+            m = np.zeros((len(part), num_features), dtype=np.float64)
+            if len(part):
+                lens = part["indices"].map(len).to_numpy()
+                rows = np.repeat(np.arange(len(part)), lens)
+                cols = np.concatenate(part["indices"].to_numpy()).astype(np.int64)
+                vals = np.concatenate(part["unit"].to_numpy()).astype(np.float64)
+                m[rows, cols] = vals
+            return part["id"].to_numpy(dtype=np.int64), m
+
+        side = pdf["__side"].to_numpy()
+        sides = [dense(pdf[side == 0])]
+        if not (symmetric and bool(pdf["__diag"].iloc[0])):
+            sides.append(dense(pdf[side == 1]))
+        return pd.DataFrame(dict(zip(("id", "other_id", "score"), score(*(x for s in sides for x in s)))))
 
     return kernel
 
 
 def _grouped_scores(vectors, within, num_features, mode, k, threshold, direction, rows_per_block) -> DataFrame:
-    kernel = _make_kernel(num_features, mode, k, threshold, direction, symmetric=True)
+    """Block pairs inside each group.  Many groups are small, so a task reads them in a row."""
+    score = _make_scorer(mode, k, threshold, direction, symmetric=True)
+    key = [within, "__low", "__high"]
 
-    def scored(key, pdf):
-        found = kernel(pdf)
-        found.insert(0, within, key[0])
-        return found
+    def scored(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        def run(table):
+            table = table.combine_chunks()
+            columns = [table[c].to_numpy() for c in key]
+            borders = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+            ids, second = table["id"].to_numpy(), table["__side"].to_numpy() == 1
+            lists = table["indices"].combine_chunks()
+            sizes = np.asarray(lists.value_lengths())
+            starts = np.concatenate([[0], np.cumsum(sizes)])
+            flat, unit = np.asarray(lists.flatten()), np.asarray(table["unit"].combine_chunks().flatten())
+            groups, found = [], []
+            for start, stop in zip([0, *borders], [*borders, len(ids)]):
+                m = np.zeros((stop - start, num_features))
+                part = slice(starts[start], starts[stop])
+                m[np.repeat(np.arange(stop - start), sizes[start:stop]), flat[part]] = unit[part]
+                own, other = ids[start:stop], second[start:stop]
+                same = columns[1][start] == columns[2][start]
+                pairs = score(own, m) if same else score(own[~other], m[~other], own[other], m[other])
+                groups.append(np.full(len(pairs[0]), start))
+                found.append(pairs)
+            taken = table[within].take(pa.array(np.concatenate(groups)))
+            out = [pa.array(np.concatenate(c)) for c in zip(*found)]
+            yield from pa.table([taken, *out], [within, "id", "other_id", "score"]).to_batches()
+
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            rest = table if rest is None else pa.concat_tables([rest, table])
+            # The last group may go on in the next batch.
+            last = [rest[c][-1] for c in key]
+            whole = len(rest)
+            while whole and [rest[c][whole - 1] for c in key] == last:
+                whole -= 1
+            if whole:
+                yield from run(rest.slice(0, whole))
+                rest = rest.slice(whole)
+        if rest is not None and len(rest):
+            yield from run(rest)
 
     sizes = vectors.groupBy(within).agg(F.ceil(F.count(F.lit(1)) / rows_per_block).cast("int").alias("__b"))
     own = F.pmod(F.xxhash64("id"), F.col("__b")).cast("int")
@@ -152,10 +189,12 @@ def _grouped_scores(vectors, within, num_features, mode, k, threshold, direction
     low, high = F.least("__blk", "__j"), F.greatest("__blk", "__j")
     rows = placed.select(
         within, low.alias("__low"), high.alias("__high"), F.when(F.col("__blk") == low, 0).otherwise(1).alias("__side"),
-        (low == high).alias("__diag"), "id", "indices", "unit",
+        "id", "indices", "unit",
     )
     schema = T.StructType([vectors.schema[within], *PAIR_SCHEMA.fields])
-    return rows.groupBy(within, "__low", "__high").applyInPandas(scored, schema)
+    # Few bytes mean much work here, so small partitions are not merged.
+    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, *key).sortWithinPartitions(*key).mapInArrow(scored, schema)
 
 
 def pair_scores(
@@ -222,7 +261,7 @@ def pair_scores(
             .select((F.col("__i") * b_right + F.col("__blk")).alias("__pair"), F.lit(1).alias("__side"), *cols)
         )
         rows = lrows.unionByName(rrows)
-    kernel = _make_kernel(num_features, mode, k, threshold, direction, symmetric)
+    kernel = _make_kernel(num_features, symmetric, _make_scorer(mode, k, threshold, direction, symmetric))
     return rows.groupBy("__pair").applyInPandas(kernel, PAIR_SCHEMA)
 
 
