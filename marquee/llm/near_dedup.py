@@ -10,8 +10,9 @@ when the Jaccard similarity of their sets reaches the threshold.
 3. Within a cluster, signatures are compared batch by batch; a pair is given
    up once the posterior probability that it reaches the threshold falls below
    ``miss``.  Surviving pairs are checked exactly on their full sets, unless
-   they are already linked through others.  Large clusters are cut into tiles
-   and every two tiles meet in a task of their own, so memory stays bounded.
+   they are already linked through others.  Large clusters are cut into tiles,
+   each compared in a task of its own, so memory stays bounded; afterwards only
+   documents outside a cluster's largest group still meet the other tiles.
 4. The confirmed links are followed to connected components.
 """
 
@@ -26,13 +27,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.config import cut_lineage
+from marquee.config import cut_lineage, scratch_dir
 from marquee.operators.graph import connected_components
 
 WORDS = 5
 BANDS, ROWS = 32, 6  # a pair at 0.85 shares no band with probability 3e-7, at 0.8 with 6e-5
 BATCH = 32
-TILE = 512
+TILE, TILE_SHINGLES = 512, 1 << 22  # documents and shingles of a cluster that are compared in one task
+SHARED = 16  # about as many documents of a cluster are in all of its tiles
 MISS = 1e-6
 
 _random = np.random.default_rng(7)
@@ -98,11 +100,16 @@ def least_matches(percent: int, miss: float) -> list[int]:
     return limits
 
 
-def confirmed_links(ids: list[int], texts: list[str | None], percent: int, miss: float) -> list[tuple[int, int]]:
-    """Links that connect the documents just as all links between them would."""
+def confirmed_links(
+    ids: list[int], labels: list[int], texts: list[str | None], percent: int, miss: float
+) -> list[tuple[int, int]]:
+    """Links that connect the documents just as all links between them would.
+
+    Documents with equal ``labels`` are known to be connected already.
+    """
     sets = [shingles(text) for text in texts]
     signatures = np.array([signature(s) for s in sets])
-    label, links = np.arange(len(ids)), []
+    label, links = np.array(labels), []
     for i in range(len(ids) - 1):
         others = i + 1 + np.flatnonzero(label[i + 1 :] != label[i])
         equal = np.zeros(len(others), int)
@@ -139,6 +146,54 @@ def _sketches(docs: DataFrame, id: str, text: str) -> DataFrame:
     return slim.mapInArrow(sketch, "id bigint, n bigint, digest binary, keys array<bigint>")
 
 
+def _confirmed_groups(clusters: DataFrame, texts: DataFrame, percent: int, miss: float) -> DataFrame:
+    """``id`` and ``component`` of every document with a confirmed link to another of its cluster."""
+    spark = texts.sparkSession
+    places = "id bigint, component bigint, label bigint, a int, b int"
+
+    def confirm(group: pa.Table) -> pa.Table:
+        links = confirmed_links(*(group[c].to_pylist() for c in ("id", "label", "text")), percent, miss)
+        return pa.table({"src": pa.array([a for a, _ in links], pa.int64()), "dst": pa.array([b for _, b in links], pa.int64())})
+
+    def compare(placed: DataFrame) -> DataFrame:
+        """Links between unlike labels of the documents that meet at the same ``a`` and ``b``."""
+        # Spark knows the size of a written table, so it moves the texts only where that is large.
+        path = scratch_dir(spark, "near-dedup-places")
+        placed.selectExpr("id", "component", "label", "cast(a as int) a", "cast(b as int) b").write.parquet(path)
+        together = spark.read.schema(places).parquet(path).join(texts, "id")
+        return cut_lineage(together.groupBy("component", "a", "b").applyInArrow(confirm, "src bigint, dst bigint"))
+
+    # Each tile by itself, with some documents of the cluster in all of its tiles to join their groups.
+    documents = F.count(F.lit(1))
+    tiles = F.greatest(F.ceil(documents / TILE), F.ceil(F.sum("n") / TILE_SHINGLES))
+    sizes = clusters.groupBy("component").agg(documents.alias("size"), tiles.alias("tiles"))
+    sized = clusters.join(sizes, "component")
+    everywhere = F.pmod(F.xxhash64("component", "id"), F.col("size")) < SHARED
+    own = F.array(F.pmod(F.xxhash64("id"), F.col("tiles")))
+    tile = F.explode(F.when(everywhere, F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(own))
+    groups = connected_components(compare(sized.withColumns({"label": F.col("id"), "b": F.lit(0), "a": tile})))
+
+    # In clusters of several tiles, whoever is outside the largest group meets all other members.
+    labels = groups.withColumnRenamed("component", "label")
+    members = sized.where("tiles > 1").select("id", "component", (F.col("size") / F.col("tiles")).alias("each")).join(labels, "id", "left")
+    members = cut_lineage(members.withColumn("label", F.coalesce("label", "id")))
+    counts = members.groupBy("component", "label").agg(F.count(F.lit(1)).alias("n"), F.min("each").alias("each"))
+    split = counts.groupBy("component").agg(
+        F.max_by("label", F.struct("n", "label")).alias("largest"),
+        F.ceil((F.sum("n") - F.max("n")) / F.min("each")).alias("strays"),
+        F.ceil(F.max("n") / F.min("each")).alias("rest"),
+    )
+    stray, place = F.col("label") != F.col("largest"), F.xxhash64("id")
+    tile = F.when(stray, F.pmod(place, F.col("strays"))).otherwise(F.col("strays") + F.pmod(place, F.col("rest")))
+    last = F.when(stray, F.col("strays") + F.col("rest")).otherwise(F.col("strays")) - 1
+    met = members.join(split.where("strays > 0"), "component").withColumn("tile", tile)
+    met = met.withColumn("other", F.explode(F.sequence(F.lit(0), last))).where("other != tile")
+    more = compare(met.withColumns({"a": F.least("tile", "other"), "b": F.greatest("tile", "other")}))
+    if more.isEmpty():
+        return groups
+    return connected_components(groups.selectExpr("component src", "id dst").unionByName(more))
+
+
 def near_duplicate_groups(
     docs: DataFrame, percent: int = 85, miss: float = MISS, id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -150,28 +205,18 @@ def near_duplicate_groups(
     """
     sketches = cut_lineage(_sketches(docs, id, text))
     usable = sketches.where("n > 0 and id is not null")
-    members = cut_lineage(usable.groupBy("digest").agg(F.min("id").alias("rep"), F.any_value("keys").alias("keys")))
+    members = cut_lineage(usable.groupBy("digest").agg(F.min("id").alias("rep"), F.any_value("keys").alias("keys"), F.any_value("n").alias("n")))
 
     bands = members.select("rep", F.explode("keys").alias("key"))
     stars = bands.groupBy("key").agg(F.min("rep").alias("src"), F.max("rep").alias("last")).where("src < last")
-    near = bands.join(stars, "key").where("rep > src").select("src", F.col("rep").alias("dst")).distinct()
-    clusters = cut_lineage(connected_components(near))
-
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
-    tile = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
-    tiled = clusters.join(sizes, "component").withColumn("tile", tile)
-    others = F.filter(F.sequence(F.lit(0), F.col("tiles") - 1), lambda o: (o != F.col("tile")) | (F.col("tiles") == 1))
-    placed = tiled.withColumn("other", F.explode(others)).select(
-        "id", "component", F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b")
-    )
-    texts = docs.select(docs[id].cast("bigint").alias("id"), docs[text].alias("text")).join(clusters.select("id"), "id")
+    near = bands.join(stars, "key").where("rep > src").groupBy("rep").agg(F.collect_set("src").alias("centres"))
+    # One link to the smallest centre; the other centres of a document, alike for all its copies, are linked once.
+    ends = F.explode(F.array_append("centres", F.col("rep")))
+    near = near.select(F.array_min("centres").alias("src"), ends.alias("dst")).where("src < dst").distinct()
+    clusters = cut_lineage(connected_components(near).join(members.select(F.col("rep").alias("id"), "n"), "id"))
 
-    def confirm(group: pa.Table) -> pa.Table:
-        links = confirmed_links(group["id"].to_pylist(), group["text"].to_pylist(), percent, miss)
-        return pa.table({"src": pa.array([a for a, _ in links], pa.int64()), "dst": pa.array([b for _, b in links], pa.int64())})
-
-    links = placed.join(texts, "id").groupBy("component", "a", "b").applyInArrow(confirm, "src bigint, dst bigint")
-    components = connected_components(cut_lineage(links.distinct()))
+    slim = docs.select(docs[id].cast("bigint").alias("id"), docs[text].alias("text"))
+    components = _confirmed_groups(clusters, slim, percent, miss)
 
     joined = sketches.select("id", "n", "digest").join(members.select("digest", "rep"), "digest", "left")
     joined = joined.join(components.withColumnRenamed("id", "rep"), "rep", "left")
