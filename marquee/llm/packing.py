@@ -43,13 +43,12 @@ def tokenised_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer).encode_all
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 rows = []
-                for doc, body in zip(part["id"].to_pylist(), part["text"].to_pylist()):
-                    ids = encode(body, end_id)
+                for doc, ids in zip(part["id"].to_pylist(), encode(part["text"].to_pylist(), end_id)):
                     total = len(ids) // 4
                     ends = range(total % capacity or capacity, total + 1, capacity)
                     start = 0

@@ -112,7 +112,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encode, out, n_ids, n_docs = encoder(tokenizer).encode, None, 0, 0
+        encode, out, n_ids, n_docs = encoder(tokenizer).encode_all, None, 0, 0
         files, base = FileSystem.from_uri(folder)
         name = f"{uuid.uuid4().hex}.ids"
         for batch in batches:
@@ -120,8 +120,8 @@ def write_token_files(
                 files.create_dir(base, recursive=True)
                 out = files.open_output_stream(f"{base}/{name}")
                 writer = Writer(out)
-            for doc_id, body in zip(batch["id"].to_pylist(), batch["text"]):
-                ids = encode(body.as_py(), end_id)
+            texts = (body.as_py() for body in batch["text"])
+            for doc_id, ids in zip(batch["id"].to_pylist(), encode(texts, end_id)):
                 writer.add(doc_id, ids)
                 n_ids += len(ids) // 4
                 n_docs += 1
@@ -159,5 +159,6 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                         yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])
-    spread = manifest.select("path", "start").repartition("path")
+    # With a number given, Spark doesn't merge the small partitions of this short list.
+    spread = manifest.select("path", "start").repartition(max(1, manifest.count()), "path")
     return spread.mapInArrow(read, "doc_id bigint, start bigint, ids binary")

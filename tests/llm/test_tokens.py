@@ -119,4 +119,8 @@ def test_encoder_gives_the_ids_of_the_whole_text(name):
     texts += ["a BİRİNCİ, BİRİNCİ. İ, b", " ".join(f"a x{chr(c)}, x{chr(c)}." for c in range(0x41, 0x250) if chr(c).isalpha())]
     for text in texts:
         ids = whole.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(own.encode(text, 2), "<u4").tolist() == [*ids, 2]
+        assert np.frombuffer(next(own.encode_all([text], 2)), "<u4").tolist() == [*ids, 2]
+    # Pieces that end a text in white space are known when later texts hold them inside.
+    texts = [*texts, "x foo\n", "x foo\n bar", " foo\n", "foo \t", "x bar\u00a0", "y bar\u00a0 z", "", None]
+    wanted = [[*whole.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in own.encode_all(texts, 2)] == wanted
