@@ -99,7 +99,9 @@ class Automaton:
 
 
 def compile_rules(rules: Sequence[Rule]) -> Automaton:
-    """The minimal automaton that searches for all ``rules`` at once."""
+    """The minimal automaton that searches for all ``rules`` at once; at most 64."""
+    if len(rules) > 64:
+        raise ValueError(f"{len(rules)} rules; one automaton holds at most 64")
     moves: list[list[tuple[frozenset[int], int]]] = []
     free: list[list[int]] = []
 
@@ -175,7 +177,8 @@ def compile_rules(rules: Sequence[Rule]) -> Automaton:
             row.append(subsets[following])
         rows.append(row)
     table = np.array(rows)
-    accepts = np.array([sum(ends.get(s, 0) for s in subset) for subset in subsets])
+    bits = np.min_scalar_type((1 << len(rules)) - 1)
+    accepts = np.array([sum(ends.get(s, 0) for s in subset) for subset in subsets], bits)
 
     # Minimisation: split the groups of states until all members of each move alike.
     group, n = np.unique(accepts, return_inverse=True)[1], 0
@@ -190,7 +193,7 @@ def compile_rules(rules: Sequence[Rule]) -> Automaton:
     table, accepts = rank[table[order]], accepts[order]
     width = table.shape[1]
     resets = (table == 0).all(axis=0)[classes]
-    return Automaton(classes, (table * width).ravel().astype("i4"), np.repeat(accepts, width).astype("u1"), resets)
+    return Automaton(classes, (table * width).ravel().astype("i4"), np.repeat(accepts, width), resets)
 
 
 def _stretches(found: Automaton, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -206,7 +209,7 @@ def _stretches(found: Automaton, data: np.ndarray, starts: np.ndarray) -> tuple[
     length = np.diff(np.append(begin, len(data)))
     order = np.argsort(-length, kind="stable")
     begin, length = begin[order], length[order]
-    columns, state, seen = found.classes[data], np.zeros(len(begin), "i4"), np.zeros(len(begin), "u1")
+    columns, state, seen = found.classes[data], np.zeros(len(begin), "i4"), np.zeros(len(begin), found.accepts.dtype)
     active = np.searchsorted(-length, -np.arange(length[0] if len(length) else 0), "left")
     for step, n in enumerate(active.tolist()):
         state[:n] = found.table[state[:n] + columns[begin[:n] + step]]

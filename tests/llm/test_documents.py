@@ -88,6 +88,15 @@ def test_secret_spans(docs):
     assert any("[assign]" in (t or "") for t in clean) and not any("hunter22" in (t or "") for t in clean)
 
 
+def test_any_number_of_rules():
+    """Each of many made-up rules is found; more than an automaton holds are refused."""
+    rules = tuple(secrets.Rule(f"kind{i}", f"key{i:02d}=", "[0-9]", 6) for i in range(64))
+    texts = [f"a key{i:02d}=1234567 b" for i in range(64)]
+    assert [[n for _, n, _ in spans] for spans in secrets.find_spans(texts, rules)] == [[i] for i in range(64)]
+    with pytest.raises(ValueError):
+        secrets.compile_rules([*rules, rules[0]])
+
+
 def _check_passages(docs):
     rows, last = docs.collect(), 1 << 62
     first = {}
