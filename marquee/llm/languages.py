@@ -23,13 +23,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 RUN = 5
 HASHES, SLOTS = 3, 1 << 21
-#: The filters are learnt from at most so many labelled documents of a language.
+#: The filters are learnt from about so many labelled documents of a language at most.
 SAMPLE = 5000
 #: Bytes of text looked at together.
 CHUNK = 1 << 21
@@ -116,8 +116,8 @@ def _count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_filters(docs: DataFrame, id: str = "doc_id", text: str = "text", language: str = "lang", sample: int = SAMPLE) -> LanguageFilters:
     """Learn the filters from labelled ``docs``; rows without text or label are left out.
 
-    Of each language at most ``sample`` documents are read, chosen by a hash of
-    their id.  The driver receives the filter's slots, at most ``SLOTS`` rows.
+    Of each language about ``sample`` documents are read at most, those whose id
+    has a hash below a limit.  The driver receives the filter's slots, at most ``SLOTS`` rows.
     """
     spark = docs.sparkSession
     labelled = docs.select(
@@ -129,9 +129,11 @@ def fit_filters(docs: DataFrame, id: str = "doc_id", text: str = "text", languag
     if not languages:
         return LanguageFilters(languages, slices)
 
-    number = F.array_position(F.lit(list(languages)), F.col("language")) - 1
-    chosen = labelled.withColumn("rank", F.row_number().over(Window.partitionBy("language").orderBy("place"))).where(F.col("rank") <= sample)
-    texts = chosen.select(number.alias("number"), "text").repartition(4 * spark.sparkContext.defaultParallelism)
+    number = (F.array_position(F.lit(list(languages)), F.col("language")) - 1).cast("int")
+    limits = F.lit([min(1.0, sample / r["count"]) for r in sizes])
+    # Hashes are spread evenly, so this picks documents where they lie and moves no others.
+    chosen = labelled.withColumn("number", number).where(F.col("place") / 2.0**64 + 0.5 <= F.element_at(limits, F.col("number") + 1))
+    texts = chosen.select("number", "text").repartition(4 * spark.sparkContext.defaultParallelism)
     counts = texts.mapInArrow(_count_runs, "run long, number long, times long").groupBy("run", "number").agg(F.sum("times").alias("times"))
 
     totals = counts.groupBy("number").agg(F.sum("times").alias("total"))

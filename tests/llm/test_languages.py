@@ -36,7 +36,7 @@ def test_held_out_accuracy(spark, labelled):
 
 
 def test_sample_bounds_the_documents_read(labelled):
-    filters = languages.fit_filters(labelled, sample=1)
+    filters = languages.fit_filters(labelled, sample=20)
     assert set(filters.languages) == set(SYLLABLES)
     assert filters.slices.any() and filters._filled().max() < languages.fit_filters(labelled)._filled().max()
 
