@@ -215,8 +215,12 @@ def near_duplicate_groups(
     near = near.select(F.array_min("centres").alias("src"), ends.alias("dst")).where("src < dst").distinct()
     clusters = cut_lineage(connected_components(near).join(members.select(F.col("rep").alias("id"), "n"), "id"))
 
+    # The texts of candidates are found once and kept; both rounds of comparisons read only them.
+    path = scratch_dir(docs.sparkSession, "near-dedup-texts")
     slim = docs.select(docs[id].cast("bigint").alias("id"), docs[text].alias("text"))
-    components = _confirmed_groups(clusters, slim, percent, miss)
+    slim.join(clusters.select("id").distinct().hint("merge"), "id").write.parquet(path)
+    texts = docs.sparkSession.read.schema("id bigint, text string").parquet(path)
+    components = _confirmed_groups(clusters, texts, percent, miss)
 
     joined = sketches.select("id", "n", "digest").join(members.select("digest", "rep"), "digest", "left")
     joined = joined.join(components.withColumnRenamed("id", "rep"), "rep", "left")
