@@ -23,7 +23,7 @@ CUT = re.compile(r"(?<=\S) (?=\S)")
 #: A space that is not such a place, or other white space at either end.
 LOOSE = re.compile(r" (?:\s|\Z)|\s(?: |\Z)|\A\s")
 #: Pieces kept by a worker before it starts anew; bounds its memory.
-MAX_PIECES = 1_000_000
+MAX_PIECES = 600_000
 #: New pieces that the tokenizer sees as one text.
 TOGETHER = 256
 #: Characters of the texts that are cut before their new pieces are encoded.
