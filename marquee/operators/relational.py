@@ -137,3 +137,12 @@ def with_position(df: DataFrame, order: Sequence[Column], out: str = "position")
         .withColumn(out, (F.col("__offset") + F.col("__local") + 1).cast("bigint"))
         .drop("__mid", "__part", "__local", "__offset")
     )
+
+
+def row_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Distinct rows that ``old`` and ``new`` hold unequally often.
+
+    ``surplus`` says how many more ``new`` has; nulls are equal to each other.
+    """
+    both = old.withColumn("surplus", F.lit(-1)).unionByName(new.withColumn("surplus", F.lit(1)))
+    return both.groupBy(*old.columns).agg(F.sum("surplus").alias("surplus")).where("surplus <> 0")

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.config import scratch_dir
 from marquee.functions.dates import GENRES_PREFIX, MOVIES_PREFIX, parse_date, snapshot_date
 from marquee.functions.labels import join_labels
 from marquee.operators.lookup import decode_ids
 from marquee.operators.relational import latest_per_key, with_position
+from marquee.sources.id_ranges import read_ranges, update_ranges, write_ranges
 from marquee.sources.tables import load_table
 
 # Raw fields the catalog never keeps.
@@ -179,6 +181,28 @@ def merge_into_catalog_frames(
     return _catalog_order(merged)
 
 
+#: Ids whose movies share a folder of the stored catalog.
+CATALOG_RANGE = 50_000
+
+
+def store_catalog(catalog: DataFrame, path: str, width: int = CATALOG_RANGE) -> None:
+    """Store a catalog in ranges of ids, one row per movie: its newest."""
+    order = ["extract_date", *[c for c in RAW_TIE_BREAKS if c in catalog.columns]]
+    write_ranges(latest_per_key(catalog, ["id"], order).select(catalog.columns), path, width)
+
+
+def merge_into_stored_catalog(
+    spark: SparkSession, path: str, trending_raw: DataFrame, genre_raw: DataFrame, width: int = CATALOG_RANGE
+) -> DataFrame:
+    """Upsert raw snapshots into the catalog that :func:`store_catalog` left at ``path``.
+
+    Files of ranges without a changed movie stay as they are, so a second run with
+    the same snapshots writes nothing.  Returns the whole catalog.
+    """
+    update_ranges(spark, path, width, trending_raw, lambda stored: merge_into_catalog_frames(stored, trending_raw, genre_raw))
+    return read_ranges(spark, path)
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -239,11 +263,11 @@ def catalog_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_snapshots_into_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published catalog with this year's raw snapshots upserted into it."""
-    return merge_into_catalog_frames(
-        load_table(spark, data_dir, "movie_catalog"),
-        load_table(spark, data_dir, "trending_raw"),
-        load_table(spark, data_dir, "genre_raw"),
+    """The published catalog with this year's raw snapshots upserted into it, in place."""
+    path = scratch_dir(spark, "stored-catalog")
+    store_catalog(load_table(spark, data_dir, "movie_catalog"), path)
+    return merge_into_stored_catalog(
+        spark, path, load_table(spark, data_dir, "trending_raw"), load_table(spark, data_dir, "genre_raw")
     )
 
 

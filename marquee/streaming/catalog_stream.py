@@ -74,3 +74,11 @@ def catalog_stream(
 def current_catalog(spark: SparkSession, table_root: str) -> DataFrame:
     """The catalog as it stands after every applied batch."""
     return _catalog_order(log_table.current(spark, table_root, ["id"]))
+
+
+def compact_catalog(spark: SparkSession, table_root: str, table: str, expected: DataFrame) -> DataFrame:
+    """Fold the stream's log into ``table``, one row per movie, if it equals ``expected``.
+
+    ``expected`` is the batch merge of the same catalog and snapshots.
+    """
+    return _catalog_order(log_table.compact(spark, table_root, table, ["id"], ["extract_date"], expected))
