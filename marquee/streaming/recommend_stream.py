@@ -1,8 +1,10 @@
 """Recommend similar movies for new titles as raw snapshot files arrive.
 
 IDF is fitted once on the published catalog and its normalised vectors are
-checkpointed.  Each micro-batch takes the newest record of every movie the
-catalog does not hold, weights it with the fitted IDF, scores it against the
+checkpointed.  A streaming ``max(struct(...))`` keeps the newest record of every
+movie the catalog does not hold in Spark's state store, so a late file for an
+older date never replaces newer recommendations.  Each micro-batch weights the
+records that stand for its movies with the fitted IDF, scores them against the
 catalog in blocks and upserts the top ``k`` (ties kept) into a log table.
 """
 
@@ -14,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.similarity import l2_normalized, pair_scores
 from marquee.plans.catalog import decode_genres, dated_movies, genre_dimension_frames, latest_movies
-from marquee.plans.recommend import counts_frame, fit_vectors, rank_candidates
+from marquee.plans.recommend import TEXT_COLUMNS, counts_frame, fit_vectors, rank_candidates
 from marquee.config import cut_lineage
 from marquee.streaming import log_table
 
@@ -36,17 +38,20 @@ def new_movie_stream(
     schema = spark.read.parquet(raw_dir).schema
     raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(raw_dir)
 
+    newest = latest_movies(dated_movies(raw.join(known, "id", "left_anti")))
+
     def recommend(batch: DataFrame, batch_id: int) -> None:
-        fresh = latest_movies(dated_movies(batch.join(known, "id", "left_anti")))
-        fresh = decode_genres(fresh, dimension)
+        # Counting, scoring and the final list all read the batch.
+        fresh = cut_lineage(decode_genres(batch, dimension).select("id", *TEXT_COLUMNS))
         vec = l2_normalized(model.transform(counts_frame(fresh))).select("id", "indices", "unit")
         cands = pair_scores(vec, others=base, mode="topk", k=k)
-        log_table.write_batch(
-            rank_candidates(cands, k, "all").withColumn("rank_batch", F.lit(batch_id)), table_root, batch_id
-        )
+        # A movie without any similar one gets a row too: it replaces what an older record had.
+        found = fresh.select("id").join(rank_candidates(cands, k, "all"), "id", "left")
+        log_table.write_batch(found, table_root, batch_id)
 
     return (
-        raw.writeStream.foreachBatch(recommend)
+        newest.writeStream.outputMode("update")
+        .foreachBatch(recommend)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -57,4 +62,5 @@ def current_recommendations(spark: SparkSession, table_root: str) -> DataFrame:
     """Recommendations of each new movie from the latest batch that saw it."""
     log = spark.read.option("basePath", table_root).parquet(f"{table_root.rstrip('/')}/batch=*")
     latest = log.groupBy("id").agg(F.max("batch").alias("batch"))
-    return log.join(latest, ["id", "batch"]).select("id", "recommended_id", "similarity")
+    found = log.join(latest, ["id", "batch"]).where("recommended_id is not null")
+    return found.select("id", "recommended_id", "similarity")
