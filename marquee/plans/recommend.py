@@ -17,7 +17,15 @@ from marquee.config import cut_lineage
 from marquee.functions.text import content_text
 from marquee.operators.graph import connected_components
 from marquee.operators.relational import top_k_per_key, top_n, top_n_per_group
-from marquee.operators.similarity import indexed_neighbours, l2_normalized, near_pairs, pair_scores, rounded, score_against
+from marquee.operators.similarity import (
+    ROUNDING_MARGIN,
+    indexed_neighbours,
+    l2_normalized,
+    near_pairs,
+    pair_scores,
+    rounded,
+    score_against,
+)
 from marquee.operators.text_features import (
     NUM_FEATURES,
     TfidfModel,
@@ -148,6 +156,35 @@ def recommend_as_of_frames(
     return top.select("run_date", "id", F.col("other_id").alias("recommended_id"), F.col("similarity").cast("float").alias("similarity"))
 
 
+def recommend_for_viewers_frames(catalog: DataFrame, viewings: DataFrame, n: int | None = CORPUS_SIZE, k: int = 3) -> DataFrame:
+    """Per viewer, the ``k`` corpus movies most like the one last watched, without those already seen.
+
+    ``viewings`` has ``user_id``, the movie's ``id``, ``ts`` and ``event_id``, which
+    decides between viewings of the same time.  Ties at rank ``k`` are kept.
+
+    A viewer of ``s`` movies can only be offered neighbours up to rank ``k + s``, so
+    that is how far each one's list is read.
+    """
+    seen = viewings.select("user_id", "id").distinct()
+    last = viewings.groupBy("user_id").agg(
+        F.max(F.struct("ts", "event_id", "id"))["id"].alias("watched_id"), F.count_distinct("id").alias("seen")
+    )
+    _, weights = fit_vectors(corpus_frame(catalog, n))
+    vectors = cut_lineage(unit_vectors(weights))
+    watched = vectors.join(last.select(F.col("watched_id").alias("id")).distinct(), "id", "left_semi")
+    # Just above the margin: all positive scores.
+    near = pair_scores(watched, others=vectors, mode="threshold", threshold=ROUNDING_MARGIN * (1 + 1e-6))
+    order = Window.partitionBy("watched_id").orderBy(F.col("similarity").desc())
+    lists = near.where("score > 0").select(
+        F.col("id").alias("watched_id"), F.col("other_id").alias("id"), rounded("score").alias("similarity")
+    ).withColumn("place", F.rank().over(order))
+    offered = last.join(lists, "watched_id").where(F.col("place") <= F.col("seen") + k)
+    unseen = offered.join(seen, ["user_id", "id"], "left_anti")
+    return top_k_per_key(unseen, "user_id", "similarity", k=k).select(
+        "user_id", F.col("id").alias("recommended_id"), "watched_id", F.col("similarity").cast("float").alias("similarity")
+    )
+
+
 def compare_recommendations(old: DataFrame, new: DataFrame) -> DataFrame:
     """Every recommended pair of either side as ``added``, ``dropped`` or ``kept``.
 
