@@ -162,3 +162,21 @@ def test_index_compares_few_pairs(spark):
     _, weights = recommend.fit_vectors(load_table(spark, data_dir, "movie_catalog"))
     n, lists = weights.count(), similarity.heavy_lists(recommend.unit_vectors(weights)).groupBy("bucket").count()
     assert lists.selectExpr("sum(count * (count - 1) / 2)").first()[0] < n * (n - 1) / 6
+
+
+def test_recommend_for_viewers(spark, setup):
+    data_dir, pairs = setup
+    ids = sorted(pairs.id.unique())
+    # Made-up viewings: one viewer saw the best neighbours of the last movie, others few movies; two share a time.
+    near = pairs[pairs.id == ids[0]].sort_values("sim", ascending=False).rid.head(40).tolist()
+    seen = {1: [*near, ids[0]], **{u: ids[u : u + 1 + u % 4] for u in range(2, 60)}}
+    rows = [(u, int(m), 0 if i < len(ms) - 2 else 1, i) for u, ms in seen.items() for i, m in enumerate(ms)]
+    viewings = spark.createDataFrame(rows + rows[:20], "user_id long, id long, ts long, event_id long")
+    got = recommend.recommend_for_viewers_frames(load_table(spark, data_dir, "movie_catalog"), viewings).toPandas()
+    want = set()
+    for user, movies in seen.items():
+        open_ = pairs[(pairs.id == movies[-1]) & ~pairs.rid.isin(movies)]
+        kept = open_[open_.sim.rank(method="min", ascending=False) <= 3]
+        want |= {(user, r.rid, r.id, np.float32(r.sim)) for r in kept.itertuples()}
+    assert {(r.user_id, r.recommended_id, r.watched_id, np.float32(r.similarity)) for r in got.itertuples()} == want
+    assert len(got) == len(want) and 1 in set(got.user_id)
