@@ -60,3 +60,14 @@ def test_large_catalogs_are_copied_few_times(vectors, monkeypatch):
     monkeypatch.setattr(similarity, "_block_count", counted)
     similarity.pair_scores(vectors[0])
     assert blocks[0] <= 20
+
+
+def test_norm_is_computed_once_a_vector(spark, capsys):
+    """Within the division of each value the norm would take time with the square of a vector's length."""
+    df = spark.createDataFrame([(1, [3.0, 4.0]), (2, [0.0, 0.0])], "id long, weights array<double>")
+    unit = similarity.l2_normalized(df)
+    assert [(r.id, r.unit) for r in unit.collect()] == [(1, [0.6, 0.8])]
+    capsys.readouterr()
+    unit.explain(True)
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1]
+    assert "/ sqrt(" not in optimized.lower()
