@@ -25,3 +25,25 @@ def test_late_files_do_not_replace_newer_records(spark, sf001):
     new = unit_vectors(model.transform(counts_frame(newest.join(catalog, "id", "left_anti"))))
     want = rank_candidates(pair_scores(new, others=unit_vectors(weights), mode="topk", k=3), 3, "all")
     assert not want.isEmpty() and row_differences(want, current_recommendations(spark, f"{root}/out")).isEmpty()
+
+
+def test_only_new_texts_are_scored_again(spark):
+    words = ["river bank", "river boat", "desert road", "bank robbery"]
+    catalog = spark.createDataFrame([(i, w, "", "") for i, w in enumerate(words)], "id long, title string, overview string, genre_names string")
+    genres = spark.createDataFrame([], "file_path string, id long, name string")
+    root = scratch_dir(spark, "repeated-titles")
+    fields = "file_path string, id long, title string, overview string, genre_ids array<long>, popularity double, release_date string, vote_count long"
+
+    def arrive(date, titles, catalog=catalog):
+        rows = [(f"raw/trending_movies_{date}.json", i, t, None, [], float(date), None, 1) for i, t in titles.items()]
+        spark.createDataFrame(rows, fields).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        new_movie_stream(spark, catalog, f"{root}/in", genres, f"{root}/out", f"{root}/progress").awaitTermination()
+        log = spark.read.parquet(f"{root}/out")
+        last = log.where(log.batch == log.agg({"batch": "max"}).first()[0])
+        return {r.id for r in last.collect()}, {tuple(r)[:2] for r in current_recommendations(spark, f"{root}/out").collect()}
+
+    assert arrive("20240105", {10: "river", 11: "road", 12: "unheard"}) == ({10, 11, 12}, {(10, 0), (10, 1), (11, 2)})
+    assert arrive("20240112", {10: "river", 11: "robbery", 12: "unheard"}) == ({11}, {(10, 0), (10, 1), (11, 3)})
+    # Back to the first text: what counts is the text scored last.
+    assert arrive("20240119", {10: "river", 11: "road"}) == ({11}, {(10, 0), (10, 1), (11, 2)})
+    assert arrive("20240126", {10: "river"}, catalog.where("id != 1")) == ({10}, {(10, 0), (11, 2)})
