@@ -36,6 +36,9 @@ ANCHOR = 24
 WIDTH = LENGTH - ANCHOR + 1  # anchors that a string can hold
 BASE = np.uint64(0x9E3779B97F4A7C15)
 PLACE = np.uint64(0xFFFFFFFF)
+#: Bits that name an anchor.  The lower ones stay zero, which compresses away in shuffles.  Anchors
+#: that then share a name are only judged together: strings are compared on their own bytes.
+NAME = np.uint64(0xFFFFFFFFFF000000)
 FACTOR = np.uint64(0xD6E8FEB86659FD93)
 ROWS_AT_ONCE = 50_000
 #: Different surroundings of one anchor that are sorted in one task.
@@ -63,7 +66,7 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     first = np.concatenate([[0], change])
     last = np.concatenate([change - 1, [len(place) - 1]])
     at = place[first]
-    return hashes[at], at, first, last
+    return hashes[at] & NAME, at, first, last
 
 
 def surroundings(data: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -3,6 +3,8 @@
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,6 +135,23 @@ def test_common_passage_does_not_fill_a_task(spark, docs, monkeypatch):
     _check_passages(spark.createDataFrame(rows, "doc_id long, text string").union(docs.select("doc_id", "text")))
 
 
+def test_anchors_may_share_a_name():
+    """Names of anchors are short, and texts around different anchors do not mix up when judged together."""
+    texts = [f"made-up start {i} " + " ".join(f"shared{i % 3}-{k}" for k in range(20)) + f" and end {i * i}" for i in range(9)]
+    rows = []
+    for rank, text in enumerate(texts):
+        data = text.encode()
+        for anchor, at, first, last, digest in zip(*(x.tolist() for x in passages.surroundings(np.frombuffer(data, "u1")))):
+            assert anchor % (1 << 24) == 0
+            rows.append({"anchor": anchor >> 1, "rank": rank, "other": 0, "digest": digest >> 1, "before": at - first, "body": data[first : last + 50]})
+
+    def found(rows):
+        batch = pa.RecordBatch.from_pylist(sorted(rows, key=lambda r: r["anchor"]))
+        return {tuple(r.values()) for b in passages._match(iter([batch])) for r in b.to_pylist()}
+
+    assert found(rows) and found(rows) == found([r | {"anchor": 0} for r in rows])
+
+
 def test_empty_tables(spark):
     none = empty(spark)
     assert exact_dedup.exact_groups(none).isEmpty() and near_dedup.near_duplicate_groups(none).isEmpty()
